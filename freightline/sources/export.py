@@ -33,8 +33,11 @@ FACT_EXPORT = "Fact_Shipments"
 SCENARIO_EXPORT = "Param_Scenarios"
 
 # CSV layout: header row, '"' quoting with doubled inner quotes, nulls as empty fields,
-# empty strings as "", zone-less timestamps as yyyy-MM-dd HH:mm:ss, UTF-8 text.
+# empty strings as "", zone-less timestamps as yyyy-MM-dd HH:mm:ss, UTF-8 text, and
+# leading or trailing spaces kept (Spark's writer trims them by default).
 CSV_OPTIONS = {
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
     "header": "true",
     "quote": '"',
     "escape": '"',
