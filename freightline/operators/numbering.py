@@ -1,9 +1,11 @@
-"""Dense surrogate keys in a global order, computed without a single-task window.
+"""Dense surrogate keys in a global order.
 
-``row_number()`` over an unpartitioned window moves every row into one task. Instead the
-rows are range-partitioned on the order, numbered inside each partition, and shifted by the
-sizes of the partitions before them. Only one count per partition crosses the network as a
-broadcast, and that table is bounded by the partition count, not by the data.
+``row_number()`` over an unpartitioned window moves every row into one task, so it is used
+only for a set whose row count has been measured under ``SINGLE_TASK_LIMIT`` (distinct
+geographies, category values). A larger set is range-partitioned on the order, numbered
+inside each partition, and shifted by the sizes of the partitions before it; only one count
+per partition crosses the network as a broadcast, and that table is bounded by the
+partition count, not by the data.
 """
 
 from __future__ import annotations
@@ -16,19 +18,42 @@ from pyspark.sql import functions as F
 from freightline.session import shared_dir
 
 
+# Largest row count numbered in a single task.
+SINGLE_TASK_LIMIT = 200_000
+
+
 def number_in_order(
     df: DataFrame,
     order_columns: Sequence[str],
     id_column: str,
-    start: int | object = 1,
+    start: int = 1,
     partitions: int | None = None,
+    single_task_limit: int = SINGLE_TASK_LIMIT,
 ) -> DataFrame:
     """Add ``id_column`` = start, start+1, ... following ``order_columns`` (which must be unique).
 
-    ``start`` may be an int or a one-value Column expression. The range partitioning is
-    written to the shared checkpoint folder before numbering, because the sampled range
-    bounds are not repeatable between jobs and both the counts and the numbering must see the
-    same partitions; the checkpoint also survives the loss of an executor.
+    The input is counted first. Up to ``single_task_limit`` rows are numbered by one window;
+    beyond it the distributed numbering runs.
+    """
+    if df.count() <= single_task_limit:
+        window = Window.orderBy(*[F.col(c) for c in order_columns])
+        return df.withColumn(id_column, (F.lit(start) + F.row_number().over(window) - 1).cast("long"))
+    return number_in_order_distributed(df, order_columns, id_column, start, partitions)
+
+
+def number_in_order_distributed(
+    df: DataFrame,
+    order_columns: Sequence[str],
+    id_column: str,
+    start: int = 1,
+    partitions: int | None = None,
+) -> DataFrame:
+    """The distributed numbering: range partitions, numbered locally, shifted by offsets.
+
+    The range partitioning is written to the shared checkpoint folder before numbering,
+    because the sampled range bounds are not repeatable between jobs and both the counts and
+    the numbering must see the same partitions; the checkpoint also survives the loss of an
+    executor.
     """
     spark = df.sparkSession
     shared_dir(spark)
@@ -44,7 +69,7 @@ def number_in_order(
         .withColumn("_offset", F.coalesce(F.sum("_size").over(before), F.lit(0)))
         .select("_part", "_offset")
     )
-    start_col = start if not isinstance(start, int) else F.lit(start)
+    start_col = F.lit(start)
     return (
         local.join(F.broadcast(offsets), "_part")
         .withColumn(id_column, (start_col + F.col("_offset") + F.col("_pos") - 1).cast("long"))

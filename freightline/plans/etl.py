@@ -23,6 +23,8 @@ from freightline.operators.star import (
     to_fact_rows,
 )
 from freightline.schemas import LANDING_KEY, RAW_DATETIME_FORMAT
+from freightline.sources.csv import read_order_lines_csv
+from freightline.session import stage
 from freightline.sources.warehouse import LANDING_LOG, Warehouse
 
 log = logging.getLogger(__name__)
@@ -71,7 +73,7 @@ def load_landing(lines: DataFrame, warehouse: Warehouse, fmt: str = RAW_DATETIME
     every key (repeats in the load, keys already stored) before the first write, then write
     customers, products, locations and facts, and report facts without a dimension row.
     """
-    lines = distinct_lines(lines)
+    lines = stage(distinct_lines(lines), "landing-lines")
     log.info("extracted %d order lines", lines.count())
     warehouse.create_tables()
 
@@ -117,7 +119,7 @@ def append_landing(
     if on_conflict not in ("reject", "skip"):
         raise ValueError("on_conflict must be 'reject' or 'skip'")
     spark = lines.sparkSession
-    lines = distinct_lines(lines)
+    lines = stage(distinct_lines(lines), "landing-lines")
     warehouse.create_tables()
     stored_customers = warehouse.read("dim_customers")
     stored_products = warehouse.read("dim_products")
@@ -185,7 +187,7 @@ def upsert_landings(
     applied = stored.landing_log()
     firsts = first_landings(lines)
     pending = firsts.join(applied.select("source_file"), "source_file", "left_anti")
-    new_lines = distinct_lines(lines.join(pending, list(LANDING_KEY), "left_semi"))
+    new_lines = stage(distinct_lines(lines.join(pending, list(LANDING_KEY), "left_semi")), "applied-lines")
 
     stored_customers = stored.read("dim_customers")
     stored_products = stored.read("dim_products")
@@ -222,3 +224,12 @@ __all__ = [
     "load_landing",
     "upsert_landings",
 ]
+
+
+def csv_to_warehouse(spark, csv_path: str, stored: Warehouse, target: Warehouse, fmt: str = RAW_DATETIME_FORMAT) -> DataFrame:
+    """The whole load: read landed CSV files of order lines, merge them into ``stored``, write
+    ``target``. Returns the target's fact table."""
+    lines = stage(read_order_lines_csv(spark, csv_path), "extracted-lines")
+    log.info("extracted %d order lines", lines.count())
+    stored.create_tables()
+    return upsert_landings(lines, stored, target, fmt)

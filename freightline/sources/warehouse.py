@@ -35,9 +35,17 @@ class Warehouse:
     def path(self, name: str) -> str:
         return table_path(self.root, name)
 
+    def _schema(self, name: str):
+        return TABLE_SCHEMAS.get(name) or (LANDING_LOG_SCHEMA if name == LANDING_LOG else None)
+
     def exists(self, name: str) -> bool:
+        """Whether the table's folder exists; with a declared schema only the path is listed."""
+        reader = self.spark.read
+        schema = self._schema(name)
+        if schema is not None:
+            reader = reader.schema(schema)
         try:
-            self.spark.read.parquet(self.path(name)).schema
+            reader.parquet(self.path(name))
             return True
         except AnalysisException:
             return False
