@@ -187,7 +187,11 @@ def upsert_landings(
     applied = stored.landing_log()
     firsts = first_landings(lines)
     pending = firsts.join(applied.select("source_file"), "source_file", "left_anti")
-    new_lines = stage(distinct_lines(lines.join(pending, list(LANDING_KEY), "left_semi")), "applied-lines")
+    # Verbatim copies of a line need no removal here: every reduction below (first line,
+    # latest line, first appearance) gives the same result with or without them, so the
+    # lines are not shuffled whole just to drop copies. Each reduction scans only the
+    # columns it needs.
+    new_lines = lines.join(pending, list(LANDING_KEY), "left_semi")
 
     stored_customers = stored.read("dim_customers")
     stored_products = stored.read("dim_products")
