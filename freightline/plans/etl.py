@@ -8,6 +8,7 @@ order, into a stored warehouse and writes the result as a new snapshot.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,18 +23,38 @@ from freightline.operators.star import (
     product_dimension,
     to_fact_rows,
 )
-from freightline.schemas import LANDING_KEY, RAW_DATETIME_FORMAT
+from freightline.schemas import FACT_ORDERS, FACT_RENAMES, GEOGRAPHY, LANDING_KEY, RAW_DATETIME_FORMAT
 from freightline.sources.csv import read_order_lines_csv
 from freightline.session import stage
 from freightline.sources.warehouse import LANDING_LOG, Warehouse
 
 log = logging.getLogger(__name__)
 
+# Raw line columns a fact row is built from: its own values, the geography that gives its
+# location id, and the dates it parses.
+FACT_SOURCE_COLUMNS = frozenset(
+    [{v: k for k, v in FACT_RENAMES.items()}.get(f.name, f.name) for f in FACT_ORDERS.fields]
+    + list(GEOGRAPHY)
+    + ["order_date_dateorders", "shipping_date_dateorders"]
+)
+
 
 class KeyConflictError(ValueError):
     """A load would write a key that repeats inside it or is already stored."""
 
 
+def write_concurrently(write, tables: list[tuple[str, DataFrame]]) -> None:
+    """Run ``write(name, rows)`` for independent tables as concurrent Spark jobs.
+
+    Spark schedules jobs submitted from separate threads side by side, so small writes
+    overlap instead of waiting for each other; the first failure is raised after all finish.
+    """
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        futures = [pool.submit(write, name, rows) for name, rows in tables]
+    for future in futures:
+        future.result()
+
+
 def landing_lines(lines: DataFrame, source_file: str, loaded_at) -> DataFrame:
     """The distinct lines of one landing."""
     one = lines.where((F.col("source_file") == F.lit(source_file)) & (F.col("loaded_at") == F.lit(loaded_at)))
@@ -163,9 +184,12 @@ def append_landing(
         ("dim_location", added_locations),
         ("fact_orders", facts),
     ):
-        before = warehouse.read(name).count()
+        # Count the landing's new rows, not the stored table: the rows are kept for the
+        # write that follows, so they are computed once.
+        rows = rows.persist()
+        added.append((name, rows.count()))
         warehouse.append(name, rows)
-        added.append((name, warehouse.read(name).count() - before))
+        rows.unpersist()
     return spark.createDataFrame(added, "table_name string, rows_added bigint")
 
 
@@ -207,14 +231,19 @@ def upsert_landings(
     next_id = (stored_locations.agg(F.max("location_id")).first()[0] or 0) + 1
     locations = stored_locations.unionByName(new_locations(new_lines, stored_locations, next_id))
 
-    latest = new_lines.groupBy("order_item_id").agg(F.max_by(F.struct(*new_lines.columns), line_order()).alias("l"))
-    latest = latest.select("l.*")
-    new_facts = to_fact_rows(attach_location_ids(latest, locations), fmt)
-    facts = stored_facts.join(new_facts.select("order_item_id"), "order_item_id", "left_anti").unionByName(new_facts)
+    # The three dimensions are independent: write them as concurrent jobs, then the facts.
+    write_concurrently(
+        target.overwrite,
+        [("dim_customers", customers), ("dim_products", products), ("dim_location", locations)],
+    )
 
-    target.overwrite("dim_customers", customers)
-    target.overwrite("dim_products", products)
-    target.overwrite("dim_location", locations)
+    # The latest line of each item, carrying only what a fact row needs.
+    needed = [c for c in new_lines.columns if c in FACT_SOURCE_COLUMNS and c != "order_item_id"]
+    latest = new_lines.groupBy("order_item_id").agg(F.max_by(F.struct(*needed), line_order()).alias("l"))
+    latest = latest.select("order_item_id", "l.*")
+    # Location ids come from the dimension just written rather than from its numbering again.
+    new_facts = to_fact_rows(attach_location_ids(latest, target.read("dim_location")), fmt)
+    facts = stored_facts.join(new_facts.select("order_item_id"), "order_item_id", "left_anti").unionByName(new_facts)
     target.overwrite("fact_orders", facts)
     target.overwrite(LANDING_LOG, applied.unionByName(pending.select("source_file", "loaded_at")))
     return target.read("fact_orders")
