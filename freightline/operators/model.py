@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freightline.operators.features import FEATURES
+from freightline.session import shared_dir
 
 # Tree settings. Unlimited depth is not available in Spark (the limit is 30), so trees are
 # grown to depth 10 with 64 candidate splits per feature, which separates all 48 category
@@ -42,22 +44,38 @@ def train_forest(
     seed: int = 42,
     features: str = "features",
 ) -> RandomForestClassificationModel:
-    """Fit a forest on assembled rows; fails clearly when only one label class occurs."""
-    classes = [r[0] for r in df.select(label).distinct().limit(3).collect()]
-    if len([c for c in classes if c is not None]) < 2:
-        raise ValueError(f"cannot fit a late-delivery model: the label has a single class {classes}")
-    forest = RandomForestClassifier(
-        featuresCol=features,
-        labelCol=label,
-        numTrees=num_trees,
-        maxDepth=MAX_DEPTH,
-        maxBins=MAX_BINS,
-        featureSubsetStrategy=FEATURE_SUBSET,
-        seed=seed,
-    )
+    """Fit a forest on assembled rows; fails clearly when only one label class occurs.
+
+    The training rows are kept in memory for the fit's passes over them (class check, split
+    candidates, bagging), so the joins that produce them run once. Each row's node id is
+    cached between tree levels instead of sending the growing forest to every task on every
+    level; that cache is checkpointed to the shared folder every ten levels.
+    """
+    shared_dir(df.sparkSession)
+    columns = [F.col(features), F.col(label).cast("double").alias(label)]
     if weight:
-        forest = forest.setWeightCol(weight)
-    return forest.fit(df.withColumn(label, F.col(label).cast("double")))
+        columns.append(F.col(weight))
+    rows = df.select(*columns).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        classes = [r[0] for r in rows.select(label).distinct().limit(3).collect()]
+        if len([c for c in classes if c is not None]) < 2:
+            raise ValueError(f"cannot fit a late-delivery model: the label has a single class {classes}")
+        forest = RandomForestClassifier(
+            featuresCol=features,
+            labelCol=label,
+            numTrees=num_trees,
+            maxDepth=MAX_DEPTH,
+            maxBins=MAX_BINS,
+            featureSubsetStrategy=FEATURE_SUBSET,
+            seed=seed,
+            cacheNodeIds=True,
+            checkpointInterval=10,
+        )
+        if weight:
+            forest = forest.setWeightCol(weight)
+        return forest.fit(rows)
+    finally:
+        rows.unpersist()
 
 
 def score(model: RandomForestClassificationModel, df: DataFrame) -> DataFrame:
