@@ -62,10 +62,6 @@ JOB_SQL = {
     "etl_incremental_upsert": "merged_fact_table.sql",
     "warehouse_append": "first_landing_append_counts.sql",
     "csv_export": "exported_table_sizes.sql",
-    "csv_scan": "raw_lines.sql",
-    "streaming_order_ingest": "latest_item_versions.sql",
-    "streaming_delivery_kpis": "latest_version_market_kpis.sql",
-    "streaming_late_by_region": "latest_version_weekly_late_regions.sql",
 }
 
 # Jobs that return some columns of another job's single-row result.

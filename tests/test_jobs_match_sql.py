@@ -10,9 +10,7 @@ from freightline import jobs
 from freightline.sql import statements
 from tests.tables import assert_same_rows, duck, duck_rows, spark_rows
 
-# Jobs whose input must be built first; they are checked next to the code that builds it.
-BUILT_INPUT = {"csv_scan", "streaming_order_ingest", "streaming_delivery_kpis", "streaming_late_by_region"}
-JOBS = sorted(name for name in statements() if name not in BUILT_INPUT)
+JOBS = sorted(statements())
 FOLDERS = ("sf0.01", "odd")
 
 
