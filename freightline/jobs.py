@@ -16,6 +16,7 @@ from freightline.plans import analysis, etl, scoring
 from freightline.plans.dashboard import DeliveryDashboard
 from freightline.schemas import CUSTOMER_ATTRIBUTES, LINE_KEY, ORDER_LINES, PRODUCT_ATTRIBUTES
 from freightline.session import new_run_dir
+from freightline.sources import csv as csv_source
 from freightline.sources import export, tables
 from freightline.sources.warehouse import Warehouse
 
@@ -360,8 +361,12 @@ def create_star_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def etl_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the first landing into a new, empty warehouse and return its fact rows."""
-    lines = _lines(spark, data_dir)
+    """Load the first landing into a new, empty warehouse and return its fact rows.
+
+    The lines are read with their declared schema and their column names cleaned as a CSV
+    load cleans headers, so the same load runs on either source.
+    """
+    lines = csv_source.normalize_columns(_lines(spark, data_dir))
     source_file, loaded_at = etl.first_landing(lines)
     warehouse = Warehouse(spark, new_run_dir(spark, "warehouse"))
     return etl.load_landing(etl.landing_lines(lines, source_file, loaded_at), warehouse)

@@ -265,3 +265,17 @@ def test_header_cleaning_keeps_runs_and_rejects_collisions():
     assert csv_source.clean_header("Tab\tInside") == "tab\tinside"
     with pytest.raises(csv_source.HeaderError):
         csv_source.header_mapping(["Sales", " sales "])
+
+
+def test_cached_view_is_reused_until_it_is_an_hour_old(spark):
+    from freightline.plans.dashboard import CachedView
+
+    now = [0.0]
+    view = CachedView(lambda: spark.range(3), clock=lambda: now[0])
+    first = view.get()
+    now[0] = 3599.0
+    assert view.get() is first and view.builds == 1
+    now[0] = 3600.0
+    assert view.get() is not first and view.builds == 2
+    assert view.get().is_cached
+    view.release()
