@@ -2,9 +2,11 @@
 
 Raw lines have a file order: the landing (``loaded_at``, then ``source_file``), then
 ``line_no``. "First" and "latest" are taken with ``min_by`` / ``max_by`` over a struct of
-that order inside a hash aggregate. That keeps the reduction associative: every map task
+that order inside an aggregate. That keeps the reduction associative: every map task
 pre-aggregates its rows (so a key that holds a third of all rows is reduced to one row per
-task before the shuffle), and no key's lines are ever gathered into one task or sorted.
+task before the shuffle), and no key's lines are ever gathered into one task. The struct
+buffer is not fixed-width, so Spark plans a sort-based aggregate, which spills to disk
+rather than running out of memory.
 """
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""Reference SQL for the jobs, over the tables registered as views under their own names.
+"""SQL stating the result of each job, over the tables registered as views under their own names.
 
 Each file states in plain SQL what one job returns; the tests run it on DuckDB and compare.
 """
@@ -81,5 +81,5 @@ def sql_for(job: str) -> str:
 
 
 def statements() -> dict[str, str]:
-    """Job name -> reference SQL, for every job whose result SQL can state."""
+    """Job name -> SQL stating its result, for every job whose result SQL can state."""
     return {job: sql_for(job) for job in [*JOB_SQL, *PROJECTED]}

@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns the same rows as that SQL run on DuckDB."""
+"""Every job whose result SQL can state returns the same rows as that SQL run on DuckDB."""
 
 from __future__ import annotations
 
