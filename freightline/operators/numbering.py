@@ -33,8 +33,12 @@ def number_in_order(
     """Add ``id_column`` = start, start+1, ... following ``order_columns`` (which must be unique).
 
     The input is counted first. Up to ``single_task_limit`` rows are numbered by one window;
-    beyond it the distributed numbering runs.
+    beyond it the distributed numbering runs. The input is usually an aggregate over much
+    larger data (first appearances of values), so it is checkpointed to the shared folder
+    once: the count and the numbering then read it instead of computing it twice.
     """
+    shared_dir(df.sparkSession)
+    df = df.checkpoint(eager=True)
     if df.count() <= single_task_limit:
         window = Window.orderBy(*[F.col(c) for c in order_columns])
         return df.withColumn(id_column, (F.lit(start) + F.row_number().over(window) - 1).cast("long"))
