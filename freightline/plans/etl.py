@@ -8,7 +8,6 @@ order, into a stored warehouse and writes the result as a new snapshot.
 from __future__ import annotations
 
 import logging
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +24,7 @@ from freightline.operators.star import (
 )
 from freightline.schemas import FACT_ORDERS, FACT_RENAMES, GEOGRAPHY, LANDING_KEY, RAW_DATETIME_FORMAT
 from freightline.sources.csv import read_order_lines_csv
-from freightline.session import stage
+from freightline.session import stage, write_concurrently
 from freightline.sources.warehouse import LANDING_LOG, Warehouse
 
 log = logging.getLogger(__name__)
@@ -43,18 +42,6 @@ class KeyConflictError(ValueError):
     """A load would write a key that repeats inside it or is already stored."""
 
 
-def write_concurrently(write, tables: list[tuple[str, DataFrame]]) -> None:
-    """Run ``write(name, rows)`` for independent tables as concurrent Spark jobs.
-
-    Spark schedules jobs submitted from separate threads side by side, so small writes
-    overlap instead of waiting for each other; the first failure is raised after all finish.
-    """
-    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
-        futures = [pool.submit(write, name, rows) for name, rows in tables]
-    for future in futures:
-        future.result()
-
-
 def landing_lines(lines: DataFrame, source_file: str, loaded_at) -> DataFrame:
     """The distinct lines of one landing."""
     one = lines.where((F.col("source_file") == F.lit(source_file)) & (F.col("loaded_at") == F.lit(loaded_at)))

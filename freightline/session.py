@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -81,3 +82,18 @@ def stage(df: DataFrame, purpose: str) -> DataFrame:
     path = new_run_dir(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def write_concurrently(write, tables) -> None:
+    """Run ``write(name, rows)`` for independent tables as concurrent Spark jobs.
+
+    Spark schedules jobs submitted from separate threads side by side, so small writes
+    overlap instead of waiting for each other; the first failure is raised after all finish.
+    """
+    tables = list(tables)
+    if not tables:
+        return
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        futures = [pool.submit(write, name, rows) for name, rows in tables]
+    for future in futures:
+        future.result()

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightline.schemas import STAR_TABLES, TABLE_SCHEMAS
+from freightline.session import write_concurrently
 from freightline.sources.tables import read_table, table_path
 
 log = logging.getLogger(__name__)
@@ -61,12 +62,12 @@ class Warehouse:
 
         Returns the names created; running it again creates nothing.
         """
-        created = []
-        for name, schema in STAR_TABLES.items():
-            if not self.exists(name):
-                self.spark.createDataFrame([], schema).write.mode("errorifexists").parquet(self.path(name))
-                created.append(name)
-        return created
+        missing = [(name, schema) for name, schema in STAR_TABLES.items() if not self.exists(name)]
+        write_concurrently(
+            lambda name, schema: self.spark.createDataFrame([], schema).write.mode("errorifexists").parquet(self.path(name)),
+            missing,
+        )
+        return [name for name, _ in missing]
 
     def append(self, name: str, rows: DataFrame) -> None:
         rows.select(*[F.col(f.name).cast(f.dataType) for f in TABLE_SCHEMAS[name].fields]).write.mode(
