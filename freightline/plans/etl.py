@@ -103,9 +103,10 @@ def load_landing(lines: DataFrame, warehouse: Warehouse, fmt: str = RAW_DATETIME
     if warehouse.read("dim_location").limit(1).count():
         raise KeyConflictError("load into an empty warehouse found stored locations; use append_landing")
 
-    warehouse.append("dim_customers", customers)
-    warehouse.append("dim_products", products)
-    warehouse.append("dim_location", locations)
+    write_concurrently(
+        warehouse.append,
+        [("dim_customers", customers), ("dim_products", products), ("dim_location", locations)],
+    )
     warehouse.append("fact_orders", facts)
 
     stored = warehouse.read("fact_orders")
