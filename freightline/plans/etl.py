@@ -208,7 +208,11 @@ def upsert_landings(
     stored_customers = stored.read("dim_customers")
     stored_products = stored.read("dim_products")
     stored_locations = stored.read("dim_location")
-    stored_facts = stored.read("fact_orders").dropDuplicates(["order_item_id"])
+    # order_item_id is the fact table's primary key, checked by every load before it writes,
+    # so the stored facts need no deduplication: only the items being replaced are removed,
+    # by an anti-join that can broadcast the (usually much smaller) set of new item ids
+    # instead of shuffling the whole stored table.
+    stored_facts = stored.read("fact_orders")
 
     customers = stored_customers.unionByName(
         customer_dimension(new_lines).join(stored_customers.select("customer_id"), "customer_id", "left_anti")
