@@ -29,16 +29,17 @@ def file_load_log(lines: DataFrame, facts: DataFrame) -> DataFrame:
         F.count_if(odd).alias("odd_status"),
     )
 
-    stored = facts.select(F.col("order_item_id").alias("_stored")).distinct()
-    items = (
-        distinct.groupBy(*landing, "order_item_id")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .join(stored, F.col("order_item_id") == F.col("_stored"), "left")
+    per_item = distinct.groupBy(*landing, "order_item_id").agg(F.count(F.lit(1)).alias("_n"))
+    repeated = per_item.groupBy(*landing).agg(F.count_if(F.col("_n") > 1).alias("repeated_items"))
+    # A semi-join keeps each (landing, item) pair once however often the key is stored, so
+    # the stored keys need no deduplication first.
+    stored = (
+        per_item.join(facts.select("order_item_id"), "order_item_id", "left_semi")
         .groupBy(*landing)
-        .agg(
-            F.count_if(F.col("_n") > 1).alias("repeated_items"),
-            F.count_if(F.col("_stored").isNotNull()).alias("stored_items"),
-        )
+        .agg(F.count(F.lit(1)).alias("stored_items"))
+    )
+    items = repeated.join(stored, landing, "left").select(
+        *landing, "repeated_items", F.coalesce(F.col("stored_items"), F.lit(0)).cast("long").alias("stored_items")
     )
 
     firsts = raw_counts.groupBy("source_file").agg(F.min("loaded_at").alias("_first"))
