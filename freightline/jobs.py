@@ -253,9 +253,12 @@ def cached_delivery_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """KPI row of the dashboard for the default markets and all modes."""
+    """KPI row of the dashboard for the default markets and all modes; its three breakdowns
+    are computed from the same persisted view and logged."""
     dashboard = DeliveryDashboard(lambda: _facts(spark, data_dir), lambda: _locations(spark, data_dir))
-    return dashboard.report().kpis
+    report = dashboard.report()
+    report.render()
+    return report.kpis
 
 
 # --- features and models -----------------------------------------------------------------
@@ -325,7 +328,11 @@ def feature_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delay_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analysis.delay_analysis(spark, data_dir, _analysis_view(spark, data_dir)).report
+    """Held-out report of the 100-tree forest; correlations, ranking and preview are computed
+    and logged alongside."""
+    result = analysis.delay_analysis(spark, data_dir, _analysis_view(spark, data_dir))
+    result.render()
+    return result.report
 
 
 def train_balanced_forest(spark: SparkSession, data_dir: str) -> DataFrame:

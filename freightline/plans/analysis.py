@@ -7,6 +7,7 @@ chosen by a seeded hash of the order item, are held out.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.ml.classification import RandomForestClassificationModel
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 
 from freightline.operators import features, metrics, model
 
+log = logging.getLogger(__name__)
+
 NUM_TREES = 100
 SEED = 42
 TEST_FRACTION = 0.2
@@ -92,6 +95,18 @@ class DelayAnalysis:
     ranking: DataFrame
     preview: DataFrame
 
+    def render(self) -> dict[str, list]:
+        """Compute the analysis outputs shown next to the report: 16 correlations, four
+        ranked features and five preview rows, each of fixed size."""
+        figures = {
+            "correlations": self.correlations.collect(),
+            "ranking": self.ranking.orderBy("rank").collect(),
+            "preview": self.preview.collect(),
+        }
+        for name, rows in figures.items():
+            log.info("%s: %s", name, [tuple(r) for r in rows])
+        return figures
+
 
 def delay_analysis(spark: SparkSession, data_dir: str, view: DataFrame) -> DelayAnalysis:
     forest = fitted_forest(spark, data_dir, view)

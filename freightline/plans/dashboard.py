@@ -7,6 +7,7 @@ Each figure is a small aggregate over the persisted view.
 
 from __future__ import annotations
 
+import logging
 import time
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
@@ -18,6 +19,8 @@ from freightline.operators import metrics, views
 
 VIEW_TTL_SECONDS = 3600.0
 
+log = logging.getLogger(__name__)
+
 
 class CachedView:
     """A persisted DataFrame rebuilt by ``build`` once it is ``ttl`` seconds old."""
@@ -55,6 +58,21 @@ class DeliveryReport:
     top_late_regions: DataFrame
     market_region_rollup: DataFrame
 
+    def render(self) -> dict[str, list]:
+        """Compute the three breakdowns a page shows next to the KPIs.
+
+        Each is bounded by the number of modes, of regions or of (market, region) pairs, not
+        by the number of items, so their rows are brought to the Spark driver.
+        """
+        figures = {
+            "mode_days_long": self.mode_days_long.collect(),
+            "top_late_regions": self.top_late_regions.orderBy("rank").collect(),
+            "market_region_rollup": self.market_region_rollup.collect(),
+        }
+        for name, rows in figures.items():
+            log.info("%s: %d rows", name, len(rows))
+        return figures
+
 
 class DeliveryDashboard:
     """Figures of completed deliveries for a market selection and a shipping mode."""
