@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from freightline import jobs
 from freightline.operators import features
 from freightline.operators.views import FACT_COLUMNS
+from freightline.plans import scoring
 from freightline.sources import export
 
 FAST_MODES = ("First Class", "Second Class")
@@ -120,3 +121,18 @@ def test_scored_export_writes_five_tables(spark, data_dir):
 def test_scenario_table_is_fixed(spark, data_dir):
     got = {tuple(r) for r in jobs.scenario_params(spark, data_dir).collect()}
     assert got == set(export.SCENARIOS)
+
+
+def test_scored_export_folders_read_back(spark, data_dir, scratch):
+    out = f"{scratch}/bi"
+    scored = scoring.scored_export(spark, data_dir, out)
+    fact = export.read_back(spark, f"{out}/Fact_Shipments")
+    assert fact.columns == scored.columns
+    assert not {"market", "order_region", "category_name", "shipping_mode_code", "market_code", "category_code"} & set(fact.columns)
+    assert fact.count() == scored.count()
+    scenarios = {tuple(r) for r in export.read_back(spark, f"{out}/Param_Scenarios").collect()}
+    assert scenarios == {(m, str(c), str(s)) for m, c, s in export.SCENARIOS}
+    for name, table in (("Dim_Customers", "dim_customers"), ("Dim_Products", "dim_products"), ("Dim_Location", "dim_location")):
+        stored = spark.read.parquet(os.path.join(data_dir, f"{table}.parquet"))
+        back = export.read_back(spark, f"{out}/{name}")
+        assert back.columns == stored.columns and back.count() == stored.count()
