@@ -90,3 +90,45 @@ def test_correlations_match_pairwise_complete_brute_force(spark, rows):
             assert value is None
         else:
             assert value == pytest.approx(want, abs=1e-9)
+
+
+def _brute_rollup(rows):
+    kept = [r for r in rows if r[0] is not None and r[1] is not None]
+    groups = {}
+    for market, region, sales, flag in kept:
+        for key in (("region", market, region), ("market", market, None)):
+            groups.setdefault(key, []).append((sales, flag))
+    out = {}
+    for key, values in groups.items():
+        known = [s for s, _ in values if s is not None]
+        both = [(s, f) for s, f in values if s is not None and f is not None]
+        weight = sum(s for s, _ in both)
+        risk = sum(s * f for s, f in both) / weight if both and weight != 0 else None
+        out[key] = (sum(known) if known else None, risk)
+    return out
+
+
+@SPARK_EXAMPLES
+@given(
+    st.lists(
+        st.tuples(
+            st.sampled_from(["M1", "M2", None]),
+            st.sampled_from(["R1", "R2", None]),
+            st.one_of(st.none(), st.sampled_from([0.0, 1.5, 2.0, 10.0])),
+            st.one_of(st.none(), st.integers(0, 1)),
+        ),
+        max_size=25,
+    )
+)
+def test_market_region_rollup_matches_brute_force(spark, rows):
+    view = spark.createDataFrame(
+        [(i, i, 1, 1, flag, sales, "A", "COMPLETE", market, region) for i, (market, region, sales, flag) in enumerate(rows)],
+        "order_item_id long, order_id long, days_real int, days_scheduled int, late_delivery_risk int, "
+        "sales_amount double, shipping_mode string, order_status string, market string, order_region string",
+    )
+    got = {(r.level, r.market, r.order_region): (r.sales, r.risk) for r in metrics.market_region_rollup(view).collect()}
+    want = _brute_rollup(rows)
+    assert set(got) == set(want)
+    for key, (sales, risk) in want.items():
+        assert got[key][0] == (None if sales is None else pytest.approx(sales))
+        assert got[key][1] == (None if risk is None else pytest.approx(risk))
