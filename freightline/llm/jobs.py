@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freightline.llm import bpe
+from freightline.llm import bpe, packing
 from freightline.llm.tables import read_table, tokenizer_file
 
 
@@ -18,12 +18,17 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every text and decode it again: token count and digests of ids and bytes."""
     ranks = tokenizer_file("byte_bpe_50k.tiktoken")
     encoded = bpe.encode(read_table(spark, data_dir, "documents"), ranks)
-    decoded = bpe.decode(
-        encoded.select(F.struct("doc_id", "ids").alias("doc"), "ids"), ranks, key="doc"
+    digest = F.struct(
+        "doc_id", F.expr("octet_length(ids) div 4 AS n_tokens"), F.sha2("ids", 256).alias("ids_sha256")
     )
-    return decoded.select(
-        "doc.doc_id",
-        F.expr("octet_length(doc.ids) div 4").alias("n_tokens"),
-        F.sha2("doc.ids", 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+    decoded = bpe.decode(encoded.select(digest.alias("doc"), "ids"), ranks, key="doc")
+    return decoded.select("doc.*", F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack all documents into sequences of 2,048 tokens: where each piece of them lies."""
+    tokenizer = tokenizer_file("byte_bpe_50k.json")
+    pieces = packing.pack(read_table(spark, data_dir, "documents"), tokenizer)
+    return pieces.withColumn("ids_crc32", F.crc32("ids")).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
     )
