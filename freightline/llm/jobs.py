@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freightline.llm import bpe, packing
+from freightline.llm import bpe, packing, topk
 from freightline.llm.tables import read_table, tokenizer_file
 
 
@@ -32,3 +32,13 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return pieces.withColumn("ids_crc32", F.crc32("ids")).select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
     )
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one, by inner product in steps of 1/64."""
+    vectors = (
+        read_table(spark, data_dir, "embeddings")
+        .where(topk.usable("embedding"))
+        .select("vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 64)).alias("vector"))
+    )
+    return topk.top_matches(vectors.where("vec_id % 20 = 0"), vectors, k=20)
