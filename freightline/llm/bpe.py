@@ -12,6 +12,7 @@ from __future__ import annotations
 import base64
 import json
 import zlib
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -34,11 +35,12 @@ SPLIT_PATTERN = (
 # Characters of text in a block. It bounds a task's memory, as a block is put together whole.
 BLOCK_CHARS = 16_000_000
 
-# A row is either some words of a block (``words``, later ``ids``; ``first`` is the number of
-# the first of them in the block) or the texts of a block (``keys``, ``n_words``, ``positions``).
+# A row is either some words of a block and their numbers in it (``words``, later ``ids`` and
+# the count of these per word) or the texts of a block (``keys``, the count of words per text,
+# and in ``numbers`` the word at each position).
 _PART = (
-    "block bigint, word_group int, first int, words binary, ids binary, "
-    "keys array<{key}>, n_words binary, positions binary"
+    "block bigint, word_group int, words binary, ids binary, "
+    "keys array<{key}>, counts binary, numbers binary"
 )
 
 
@@ -57,6 +59,33 @@ def load_encoding(rank_file: str) -> tiktoken.Encoding:
     )
 
 
+class TextEncoder:
+    """Encodes texts within one task, each distinct word once while it is remembered."""
+
+    # Words remembered at once: bounds the memory of a worker process.
+    MOST_WORDS = 1_000_000
+
+    def __init__(self, rank_file: str):
+        self.encode_text = load_encoding(rank_file).encode_ordinary
+        self.known: dict[str, bytes] = {}
+
+    def encode(self, text: str) -> bytes:
+        """The text's ids as packed little-endian unsigned 32-bit integers."""
+        known, words = self.known, words_of(text)
+        for word in set(words).difference(known):
+            known[word] = np.array(self.encode_text(spelled(word)), "<u4").tobytes()
+        ids = b"".join(map(known.__getitem__, words))
+        if len(known) > self.MOST_WORDS:
+            known.clear()
+        return ids
+
+
+@lru_cache(maxsize=2)
+def text_encoder(rank_file: str) -> TextEncoder:
+    """The worker process's encoder, shared by the tasks that it runs one after another."""
+    return TextEncoder(rank_file)
+
+
 def encode(
     docs: DataFrame,
     rank_file: str,
@@ -71,10 +100,10 @@ def encode(
     gives one row, repeated and null keys included; other columns are ignored.
 
     ``rank_file`` must be readable under the same path on every machine. ``word_groups`` is
-    the number of groups that the distinct words are dealt into (four per shuffle partition).
+    the number of groups that the distinct words are dealt into (one per shuffle partition).
     """
     spark = docs.sparkSession
-    groups = word_groups or 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    groups = word_groups or int(spark.conf.get("spark.sql.shuffle.partitions"))
     key_type = docs.schema[key].dataType.simpleString()
     part, encoded = _PART.format(key=key_type), f"`{key}` {key_type}, ids binary"
 
@@ -113,11 +142,25 @@ def decode(encoded: DataFrame, rank_file: str, key: str = "doc_id") -> DataFrame
 
 
 def _pack(numbers) -> bytes:
-    return zstandard.compress(np.asarray(numbers, "<u4").tobytes())
+    """Compressed 32-bit numbers. Small ones lie apart, and of the others all lowest bytes first,
+    because the compressor codes each stretch of bytes by its own frequencies."""
+    numbers = np.asarray(numbers, "<u4")
+    small = numbers < 256
+    large = numbers[~small]
+    sizes = np.array([len(numbers), len(large)], "<u4")
+    parts = sizes, np.packbits(small), large.view(np.uint8).reshape(-1, 4).T, numbers[small].astype(np.uint8)
+    return zstandard.compress(b"".join(part.tobytes() for part in parts), 9)
 
 
 def _unpack(data: bytes) -> np.ndarray:
-    return np.frombuffer(zstandard.decompress(data), "<u4")
+    data = np.frombuffer(zstandard.decompress(data), np.uint8)
+    size, n_large = data[:8].view("<u4").tolist()
+    flags, rest = np.split(data[8:], [-(-size // 8)])
+    small = np.unpackbits(flags, count=size).astype(bool)
+    numbers = np.empty(size, "<u4")
+    numbers[~small] = np.ascontiguousarray(rest[: 4 * n_large].reshape(4, -1).T).view("<u4").ravel()
+    numbers[small] = rest[4 * n_large :]
+    return numbers
 
 
 def _explode(batches: Iterator[pa.RecordBatch], groups: int) -> Iterator[pa.RecordBatch]:
@@ -128,27 +171,30 @@ def _explode(batches: Iterator[pa.RecordBatch], groups: int) -> Iterator[pa.Reco
     schema = None
 
     def block_rows() -> pa.RecordBatch:
-        words = list(numbers)
-        group = np.fromiter((zlib.crc32(w.encode()) % groups for w in words), np.int64, len(words))
-        order = np.argsort(group, kind="stable")
-        renumbered = np.empty(len(words), np.int64)
-        renumbered[order] = np.arange(len(words))
-        starts = np.flatnonzero(np.diff(group[order], prepend=-1))
+        words, numbers_at = list(numbers), np.concatenate(positions)
+        by_count = np.argsort(-np.bincount(numbers_at), kind="stable")
+        renumbered = np.empty(len(words), np.int64)  # frequent words get small numbers
+        renumbered[by_count] = np.arange(len(words))
+        dealt: defaultdict[int, list[int]] = defaultdict(list)
+        for number, at in enumerate(by_count.tolist()):
+            dealt[zlib.crc32(words[at].encode()) % groups].append(number)
         rows = [
             {
                 "block": block,
-                "word_group": int(group[order[start]]),
-                "first": int(start),
-                "words": zstandard.compress(json.dumps([words[i] for i in order[start:end]]).encode()),
+                "word_group": group,
+                "words": zstandard.compress(
+                    json.dumps([words[by_count[n]] for n in members], ensure_ascii=False).encode()
+                ),
+                "numbers": _pack(np.diff(members, prepend=0)),
             }
-            for start, end in zip(starts, [*starts[1:], len(words)])
+            for group, members in dealt.items()
         ]
         texts = {
             "block": block,
             "word_group": block % groups,
             "keys": keys,
-            "n_words": _pack(n_words),
-            "positions": _pack(renumbered[np.concatenate(positions)]),
+            "counts": _pack(n_words),
+            "numbers": _pack(renumbered[numbers_at]),
         }
         return pa.RecordBatch.from_pylist([*rows, texts], schema)
 
@@ -157,12 +203,11 @@ def _explode(batches: Iterator[pa.RecordBatch], groups: int) -> Iterator[pa.Reco
             [
                 ("block", pa.int64()),
                 ("word_group", pa.int32()),
-                ("first", pa.int32()),
                 ("words", pa.binary()),
                 ("ids", pa.binary()),
                 ("keys", pa.list_(batch.schema.field("key").type)),
-                ("n_words", pa.binary()),
-                ("positions", pa.binary()),
+                ("counts", pa.binary()),
+                ("numbers", pa.binary()),
             ]
         )
         for key, text in zip(batch["key"].to_pylist(), batch["text"]):
@@ -193,7 +238,7 @@ def _encode_words(batches: Iterator[pa.RecordBatch], rank_file: str) -> Iterator
                     if word not in known:
                         known[word] = encode_text(spelled(word))
                 ids = [known[word] for word in words]
-                row["words"], row["n_words"] = None, _pack([len(i) for i in ids])
+                row["words"], row["counts"] = None, _pack([len(i) for i in ids])
                 row["ids"] = _pack([i for word_ids in ids for i in word_ids])
         yield pa.RecordBatch.from_pylist(rows, batch.schema)
 
@@ -204,20 +249,20 @@ def _reassemble(parts: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Record
     texts = None
     for batch in parts:
         for row, keys in zip(batch.drop_columns("keys").to_pylist(), batch["keys"]):
-            if row["positions"] is not None:
-                texts = keys.values, _unpack(row["n_words"]), _unpack(row["positions"])
+            counts, numbers = _unpack(row["counts"]), _unpack(row["numbers"])
+            if row["ids"] is None:
+                texts = keys.values, counts, numbers
                 continue
-            ids = zstandard.decompress(row["ids"])
-            ends = np.cumsum(_unpack(row["n_words"]), dtype=np.int64) * 4
-            starts = [0, *ends[:-1].tolist()]
-            for number, (start, end) in enumerate(zip(starts, ends.tolist()), row["first"]):
+            ids = _unpack(row["ids"]).tobytes()
+            ends = (np.cumsum(counts, dtype=np.int64) * 4).tolist()
+            for number, start, end in zip(np.cumsum(numbers).tolist(), [0, *ends], ends):
                 word_ids[number] = ids[start:end]
-    keys, n_words, positions = texts
+    keys, n_words, numbers = texts
     ends = np.cumsum(n_words, dtype=np.int64)
     step = 1000
     for at in range(0, len(keys), step):
         encoded = [
-            b"".join(map(word_ids.__getitem__, positions[end - n : end].tolist()))
+            b"".join(map(word_ids.__getitem__, numbers[end - n : end].tolist()))
             for end, n in zip(ends[at : at + step].tolist(), n_words[at : at + step].tolist())
         ]
         yield pa.RecordBatch.from_arrays([keys[at : at + step], pa.array(encoded, pa.binary())], [key, "ids"])

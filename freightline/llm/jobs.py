@@ -7,10 +7,10 @@ digests of it, by which two runs or two libraries can be compared.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freightline.llm import bpe, packing, topk
+from freightline.llm import bpe, packing, quality, secrets, topk
 from freightline.llm.tables import read_table, tokenizer_file
 
 
@@ -27,8 +27,8 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into sequences of 2,048 tokens: where each piece of them lies."""
-    tokenizer = tokenizer_file("byte_bpe_50k.json")
-    pieces = packing.pack(read_table(spark, data_dir, "documents"), tokenizer)
+    ranks = tokenizer_file("byte_bpe_50k.tiktoken")
+    pieces = packing.pack(read_table(spark, data_dir, "documents"), ranks)
     return pieces.withColumn("ids_crc32", F.crc32("ids")).select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
     )
@@ -42,3 +42,38 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 64)).alias("vector"))
     )
     return topk.top_matches(vectors.where("vec_id % 20 = 0"), vectors, k=20)
+
+
+def text_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure every text and decide by weighted rules which documents are worth keeping."""
+    judged = quality.judged(read_table(spark, data_dir, "documents"), keep=["doc_id"])
+    return judged.select(
+        "doc.doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        "base_failed",
+        "kept",
+        "good",
+    )
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find secrets in every text: counts of the known forms, and where each span lies."""
+    found = secrets.found_secrets(read_table(spark, data_dir, "documents"), keep=["doc_id"])
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    known = F.filter("spans", lambda s: s["kind"] != secrets.RANDOM)
+    return found.select(
+        "doc.doc_id",
+        *map(count, ("assign", "access", "hex")),
+        F.sha2(listed(known), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
