@@ -14,10 +14,10 @@ rows, so nothing is shuffled and no group of equal documents meets in one place.
 
 from __future__ import annotations
 
-import os
+from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from functools import lru_cache
+from operator import neg
 
 import numpy as np
 import pyarrow as pa
@@ -25,53 +25,21 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from freightline.llm.words import spelled, words_of
+from freightline.llm.bpe import text_encoder
 
 # Tokens that a task holds before it packs them: bounds its memory at four bytes each.
 STOCK_TOKENS = 16_000_000
-# Words whose ids a worker remembers; it starts afresh beyond that.
-KNOWN_WORDS = 1_000_000
 
+def closest_fill(stock: Counter[int], lengths: list[int], room: int) -> Counter[int]:
+    """How many pieces of each length in ``stock`` fill ``room`` most closely, without excess.
 
-class WordEncoder:
-    """Encodes texts with a tokenizer file, each distinct word once while it is remembered."""
-
-    def __init__(self, tokenizer_file: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-        self.known: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Packed little-endian unsigned 32-bit ids of each text, without special tokens."""
-        if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
-        texts_words = [words_of(text) for text in texts]
-        new = list({word for words in texts_words for word in words if word not in self.known})
-        for at in range(0, len(new), 10_000):
-            part = new[at : at + 10_000]
-            encoded = self.tokenizer.encode_batch_fast([spelled(w) for w in part], add_special_tokens=False)
-            self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(part, encoded))
-        return [b"".join(map(self.known.__getitem__, words)) for words in texts_words]
-
-
-@lru_cache(maxsize=2)
-def word_encoder(tokenizer_file: str) -> WordEncoder:
-    """The worker process's encoder, shared by the tasks that it runs one after another."""
-    return WordEncoder(tokenizer_file)
-
-
-def closest_fill(stock: Counter[int], room: int) -> Counter[int]:
-    """How many pieces of each length in ``stock`` fill ``room`` most closely, without excess."""
+    ``lengths`` names the lengths in stock, longest first.
+    """
     sums, steps = 1, []
-    for length in sorted((n for n, count in stock.items() if count and n <= room), reverse=True):
+    for length in lengths[bisect_left(lengths, -room, key=neg) :]:
         for _ in range(min(stock[length], room // length)):
             steps.append((length, sums))
             sums |= sums << length
-            if sums >> room & 1:
-                break
         if sums >> room & 1:
             break
     total = (sums & ((1 << room + 1) - 1)).bit_length() - 1
@@ -91,9 +59,10 @@ def fill_sequences(lengths: list[int], capacity: int) -> tuple[list[list[int]],
     stock = Counter({length: len(pieces) for length, pieces in by_length.items()})
     full, left = [], []
     for longest in sorted(by_length, reverse=True):
+        in_stock = sorted((length for length, count in stock.items() if count), reverse=True)
         while stock[longest]:
             stock[longest] -= 1
-            taken = closest_fill(stock, capacity - longest)
+            taken = closest_fill(stock, in_stock, capacity - longest)
             stock[longest] += 1
             taken[longest] += 1
             if sum(length * n for length, n in taken.items()) < capacity:
@@ -105,12 +74,13 @@ def fill_sequences(lengths: list[int], capacity: int) -> tuple[list[list[int]],
                 full.append([by_length[length].pop() for length, n in taken.items() for _ in range(n)])
             for length, n in taken.items():
                 stock[length] -= n * times
+        del stock[longest]
     return full, left
 
 
 def pack(
     docs: DataFrame,
-    tokenizer_file: str,
+    rank_file: str,
     capacity: int = 2048,
     end_id: int = 1,
     key: str = "doc_id",
@@ -135,14 +105,12 @@ def pack(
 
     def pack_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = _Packer(capacity, key)
-        encoder = word_encoder(tokenizer_file)
+        encoder = text_encoder(rank_file)
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
             packer.key_type = batch["key"].type
-            for at in range(0, len(batch), 500):
-                part = batch.slice(at, 500)
-                for doc, ids in zip(part["key"].to_pylist(), encoder.encode(part["text"].to_pylist())):
-                    packer.add(doc, ids + end)
+            for doc, text in zip(batch["key"], batch["text"]):
+                packer.add(doc.as_py(), encoder.encode(text.as_py()) + end)
                 if packer.tokens >= STOCK_TOKENS:
                     yield from packer.flush()
         yield from packer.flush(last=True)
