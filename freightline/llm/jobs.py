@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freightline.llm import bpe, packing, quality, secrets, topk, toxicity
+from freightline.llm import bpe, near_copies, packing, quality, secrets, topk, toxicity
 from freightline.llm.tables import read_table, tokenizer_file
 
 
@@ -91,3 +91,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("score") >= 0.7).cast("int").alias("predicted"),
         "evidence",
     )
+
+
+def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose texts are near-copies of each other."""
+    return near_copies.near_copies(read_table(spark, data_dir, "documents"))
