@@ -140,10 +140,12 @@ def fit(votes: DataFrame, names: list[str]) -> tuple[dict[str, float], float]:
         right = {rule: F.when(F.col(rule) > 0, F.col("good")).otherwise(1 - F.col("good")) for rule in names}
         found = expected.agg(
             *(
-                (F.sum(F.col("texts") * F.abs(rule) * right[rule]) / F.sum(F.col("texts") * F.abs(rule))).alias(rule)
+                F.try_divide(
+                    F.sum(F.col("texts") * F.abs(rule) * right[rule]), F.sum(F.col("texts") * F.abs(rule))
+                ).alias(rule)
                 for rule in names
             ),
-            (F.sum(F.col("texts") * F.col("good")) / F.sum("texts")).alias("good_share"),
+            F.try_divide(F.sum(F.col("texts") * F.col("good")), F.sum("texts")).alias("good_share"),
         ).first()
         before = accuracy
         accuracy = {
