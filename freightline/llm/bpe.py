@@ -62,10 +62,9 @@ def load_encoding(rank_file: str) -> tiktoken.Encoding:
 class TextEncoder:
     """Encodes texts within one task, each distinct word once while it is remembered."""
 
-    # Words remembered at once: bounds the memory of a worker process.
-    MOST_WORDS = 1_000_000
-
-    def __init__(self, rank_file: str):
+    def __init__(self, rank_file: str, most_words: int = 1_000_000):
+        """``most_words`` bounds the words remembered at once, at some 250 bytes each."""
+        self.most_words = most_words
         self.encode_text = load_encoding(rank_file).encode_ordinary
         self.known: dict[str, bytes] = {}
 
@@ -75,7 +74,7 @@ class TextEncoder:
         for word in set(words).difference(known):
             known[word] = np.array(self.encode_text(spelled(word)), "<u4").tobytes()
         ids = b"".join(map(known.__getitem__, words))
-        if len(known) > self.MOST_WORDS:
+        if len(known) > self.most_words:
             known.clear()
         return ids
 
