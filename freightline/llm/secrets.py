@@ -125,7 +125,7 @@ def _length_class(length: Column) -> Column:
     return sum(((length >= least).cast("int") for least in LENGTH_CLASSES[1:]), F.lit(0))
 
 
-def random_cuts(p_values: DataFrame) -> DataFrame:
+def random_cuts(p_values: DataFrame) -> dict[int, int]:
     """The least p-value bin per length class that keeps false discoveries within bounds.
 
     Takes ``(length_class, bin)`` rows. If R strings are random, R * (1 - cut) of them lie above
@@ -136,12 +136,13 @@ def random_cuts(p_values: DataFrame) -> DataFrame:
     above = F.sum("n").over(of_class.orderBy(F.desc("bin")))
     random = 2 * F.sum(F.when(F.col("bin") >= BINS // 2, F.col("n"))).over(of_class)
     true_share = random * (1 - F.col("bin") / BINS) / above
-    return (
+    cuts = (
         counts.select("length_class", "bin", true_share.alias("true_share"))
         .where(F.col("true_share") >= 1 - FALSE_DISCOVERIES)
         .groupBy("length_class")
-        .agg(F.min("bin").alias("cut"))
+        .agg(F.min("bin"))
     )
+    return dict(cuts.collect())  # one entry per length class at most
 
 
 def found_secrets(docs: DataFrame, text: str = "text", keep: list[str] | None = None) -> DataFrame:
@@ -172,20 +173,20 @@ def found_secrets(docs: DataFrame, text: str = "text", keep: list[str] | None =
     )
     rows = stage(body.select("doc", known.alias("known"), tested.alias("tested")), "secret-spans")
     cuts = random_cuts(rows.select(F.inline("tested")).select("length_class", "bin"))
-    # One row, of at most as many entries as there are length classes.
-    cuts = cuts.agg(F.map_from_entries(F.collect_list(F.struct("length_class", "cut"))).alias("cuts"))
     kinds = F.array(*(F.lit(kind) for kind, _, _ in KNOWN_FORMS), F.lit(RANDOM))
 
+    least_bins = F.array(*(F.lit(cuts.get(length_class, BINS)) for length_class in range(len(LENGTH_CLASSES))))
+
     def named(span: Column) -> Column:
         return F.struct(span["start"], span["form"], span["end"], F.get(kinds, span["form"]).alias("kind"))
 
     def is_new(span: Column) -> Column:
         covered = F.exists("known", lambda k: (k["start"] <= span["start"]) & (k["end"] >= span["end"]))
-        return (span["bin"] >= F.element_at("cuts", span["length_class"])) & ~covered
+        return (span["bin"] >= F.get(least_bins, span["length_class"])) & ~covered
 
     added = F.transform(F.filter("tested", is_new), named)
     spans = F.sort_array(F.concat(F.transform("known", named), added))
-    return rows.join(F.broadcast(cuts)).select("doc", spans.alias("spans"))
+    return rows.select("doc", spans.alias("spans"))
 
 
 def redacted(docs: DataFrame, text: str = "text", mask: str = "[secret]") -> DataFrame:
