@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freightline.llm import bpe, near_copies, packing, quality, secrets, topk, toxicity
+from freightline.llm import bpe, near_copies, packing, passages, quality, secrets, topk, toxicity
 from freightline.llm.tables import read_table, tokenizer_file
 
 
@@ -96,3 +96,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose texts are near-copies of each other."""
     return near_copies.near_copies(read_table(spark, data_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the passages of 50 words or more that documents share with an earlier one."""
+    return passages.repeated_passages(read_table(spark, data_dir, "documents"))
