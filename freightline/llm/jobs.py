@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freightline.llm import bpe, near_copies, packing, passages, quality, secrets, topk, toxicity
+from freightline.llm import bpe, lines, near_copies, packing, passages, quality, secrets, topk, toxicity
 from freightline.llm.tables import read_table, tokenizer_file
 
 
@@ -101,3 +101,8 @@ def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the passages of 50 words or more that documents share with an earlier one."""
     return passages.repeated_passages(read_table(spark, data_dir, "documents"))
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the lines of each document that an earlier line of the corpus says already."""
+    return lines.repeated_lines(read_table(spark, data_dir, "documents"))
