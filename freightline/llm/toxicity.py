@@ -31,14 +31,17 @@ from pyspark.sql import types as T
 from freightline.session import stage
 
 MOST_EXAMPLES = 10_000
-MOST_TERMS = 4_000
-# Least log-likelihood ratio between a term and the label: about one chance finding in 10^5 terms.
-LEAST_ASSOCIATION = 20.0
+MOST_TERMS = 2_000
+# A telling term is this many times more frequent in toxic examples, and its log-likelihood ratio
+# with the label is one that chance gives once in some ten million terms.
+LEAST_RATIO, LEAST_ASSOCIATION = 8, 30.0
 BEGINNINGS = range(3, 8)
 # Occurrences in a text from which a term gives a further term.
 REPETITIONS = (1, 2, 4)
 NEIGHBOURS = 25
-BLOCK = 64
+BLOCK = 1024
+# Examples whose own votes calibrate the scores.
+CALIBRATED_ON = 2_000
 # Words whose terms a task remembers; it starts afresh beyond that.
 KNOWN_WORDS = 1_000_000
 
@@ -139,7 +142,7 @@ def telling_terms(examples: DataFrame, most: int = MOST_TERMS) -> list[str]:
         examples.mapInArrow(count, "term string, toxic bigint, other bigint")
         .groupBy("term")
         .agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
-        .where((F.col("toxic") >= 3) & (F.col("toxic") * all_other > F.col("other") * all_toxic))
+        .where(F.col("toxic") * all_other >= LEAST_RATIO * F.col("other") * all_toxic)
         .withColumn("association", _association(all_toxic, all_other))
         .where(F.col("association") >= LEAST_ASSOCIATION)
         .orderBy(F.desc("association"), "term")
@@ -184,10 +187,12 @@ class Voter:
         share = (sum(label for _, label, _ in examples) + 0.5) / (len(examples) + 1)
         bare = [label for terms, label, _ in examples if not terms]
         self.without_terms = (sum(bare) + share) / (len(bare) + 1)
-        rest = [(self._unit(terms), label, id_) for terms, label, id_ in examples if terms]
+        # Examples with like terms lie in one block, which keeps the bounds of the blocks close.
+        rest = [(self._unit(terms), label, id_) for terms, label, id_ in sorted(examples) if terms]
         self.index = BlockMaxIndex(rest, len(rarity))
-        votes = [self._vote(unit, without=at) for at, (unit, _, _) in enumerate(rest)]
-        self.votes, self.shares = rising_shares(votes, [label for _, label, _ in rest])
+        asked = range(0, len(rest), max(1, len(rest) // CALIBRATED_ON))
+        votes = [self._vote(rest[at][0], without=at) for at in asked]
+        self.votes, self.shares = rising_shares(votes, [rest[at][1] for at in asked])
 
     def _unit(self, terms: list[int]) -> dict[int, float]:
         length = math.sqrt(sum(self.rarity[term] ** 2 for term in terms))
