@@ -154,12 +154,11 @@ def found_secrets(docs: DataFrame, text: str = "text", keep: list[str] | None =
     A null text has no spans. Every input row gives one row.
     """
     body = docs.select(F.struct(*(keep or docs.columns)).alias("doc"), F.coalesce(text, F.lit("")).alias("text"))
-    known = F.concat(
-        *(
-            F.filter(_spans("text", form, pattern, HINTS.get(kind)), lambda s, least=least: F.length(s["value"]) >= least)
-            for form, (kind, pattern, least) in enumerate(KNOWN_FORMS)
-        )
-    )
+    def long_enough(form: int) -> Column:
+        kind, pattern, least = KNOWN_FORMS[form]
+        return F.filter(_spans("text", form, pattern, HINTS.get(kind)), lambda s: F.length(s["value"]) >= least)
+
+    known = F.concat(*map(long_enough, range(len(KNOWN_FORMS))))
     candidates = _spans("text", len(KNOWN_FORMS), CANDIDATE, None)
     tested = F.transform(
         candidates,
