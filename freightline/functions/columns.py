@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from freightline.schemas import RAW_DATETIME_FORMAT
@@ -47,18 +47,6 @@ def null_if_token(text: Column | str, tokens: Iterable[str] = NULL_TOKENS) -> Co
     return F.when((text == F.lit("")) | text.isin(list(tokens)), F.lit(None).cast("string")).otherwise(text)
 
 
-def null_safe_equal(left: DataFrame, right: DataFrame, names: Iterable[str]) -> Column:
-    """Join condition matching each named column with ``<=>``: null equals null.
-
-    Spark still plans this as an equi-join (hash or sort-merge on the coalesced keys).
-    """
-    cond = None
-    for name in names:
-        term = left[name].eqNullSafe(right[name])
-        cond = term if cond is None else cond & term
-    return cond
-
-
 def exact_in(column: Column | str, values: Iterable[str | None]) -> Column:
     """Membership test in which a listed ``None`` also matches a null value.
 

@@ -15,7 +15,7 @@ from freightline.operators import features, integrity, landings, metrics, model,
 from freightline.plans import analysis, etl, scoring
 from freightline.plans.dashboard import DeliveryDashboard
 from freightline.schemas import CUSTOMER_ATTRIBUTES, LINE_KEY, ORDER_LINES, PRODUCT_ATTRIBUTES
-from freightline.session import new_run_dir
+from freightline.session import new_run_dir, shared_dir
 from freightline.sources import csv as csv_source
 from freightline.sources import export, tables
 from freightline.sources.warehouse import Warehouse
@@ -194,8 +194,19 @@ def preview_rows(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     return _analysis_view(spark, data_dir).orderBy("order_item_id").limit(n)
 
 
+# One dashboard per application and data folder, so that its view is reused between calls.
+_DASHBOARDS: dict[tuple[str, str], DeliveryDashboard] = {}
+
+
+def _dashboard(spark: SparkSession, data_dir: str) -> DeliveryDashboard:
+    key = spark.sparkContext.applicationId, data_dir
+    if key not in _DASHBOARDS:
+        _DASHBOARDS[key] = DeliveryDashboard(lambda: _facts(spark, data_dir), lambda: _locations(spark, data_dir))
+    return _DASHBOARDS[key]
+
+
 def filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
-    dashboard = DeliveryDashboard(lambda: _facts(spark, data_dir), lambda: _locations(spark, data_dir))
+    dashboard = _dashboard(spark, data_dir)
     return dashboard.filter_options()
 
 
@@ -247,15 +258,15 @@ def kpi_grid_by_market_mode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cached_delivery_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The delivery view, persisted for reuse by later dashboard queries."""
-    dashboard = DeliveryDashboard(lambda: _facts(spark, data_dir), lambda: _locations(spark, data_dir))
+    """The delivery view, kept for an hour for later dashboard queries."""
+    dashboard = _dashboard(spark, data_dir)
     return dashboard.view.get()
 
 
 def delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """KPI row of the dashboard for the default markets and all modes; its three breakdowns
     are computed from the same persisted view and logged."""
-    dashboard = DeliveryDashboard(lambda: _facts(spark, data_dir), lambda: _locations(spark, data_dir))
+    dashboard = _dashboard(spark, data_dir)
     report = dashboard.report()
     report.render()
     return report.kpis
@@ -314,40 +325,47 @@ def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.classification_report(predicted)
 
 
+def _delay_forest(spark: SparkSession, data_dir: str):
+    """The delay forest, fitted on the tables as they are now, and the rows it was made from."""
+    rows = analysis.model_rows(_analysis_view(spark, data_dir))
+    return analysis.fitted_forest(rows), rows
+
+
 def train_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the 100-tree forest on the training split; returns a summary of the fitted trees."""
-    return analysis.forest_summary(spark, analysis.fitted_forest(spark, data_dir, _analysis_view(spark, data_dir)))
+    return analysis.forest_summary(spark, _delay_forest(spark, data_dir)[0])
 
 
 def predict_late(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analysis.held_out_predictions(spark, data_dir, _analysis_view(spark, data_dir))
+    return analysis.held_out_predictions(*_delay_forest(spark, data_dir))
 
 
 def feature_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    return model.feature_ranking(analysis.fitted_forest(spark, data_dir, _analysis_view(spark, data_dir)), spark)
+    return model.feature_ranking(_delay_forest(spark, data_dir)[0], spark)
 
 
 def delay_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out report of the 100-tree forest; correlations, ranking and preview are computed
     and logged alongside."""
-    result = analysis.delay_analysis(spark, data_dir, _analysis_view(spark, data_dir))
+    result = analysis.delay_analysis(spark, _analysis_view(spark, data_dir))
     result.render()
     return result.report
 
 
 def train_balanced_forest(spark: SparkSession, data_dir: str) -> DataFrame:
-    model = scoring.fitted_balanced_forest(spark, data_dir, _scoring_view(spark, data_dir))
-    return analysis.forest_summary(spark, model)
+    rows = scoring.training_rows(_scoring_view(spark, data_dir))
+    forest = model.train_forest(rows, scoring.NUM_TREES, weight="weight", seed=scoring.SEED)
+    return analysis.forest_summary(spark, forest)
 
 
 def late_probability(spark: SparkSession, data_dir: str) -> DataFrame:
-    scored = scoring.score_all(spark, data_dir, _scoring_view(spark, data_dir))
+    scored = scoring.score_all(_scoring_view(spark, data_dir))
     return scored.select("order_item_id", "Predicted_Late_Delivery", "Prediction_Confidence")
 
 
 def scored_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every fact and write the five BI tables as headed CSV below the shared folder."""
-    return scoring.scored_export(spark, data_dir, new_run_dir(spark, "bi-export"))
+    """Score every fact and write the five BI tables as headed CSV, replacing the last export."""
+    return scoring.scored_export(spark, data_dir, f"{shared_dir(spark)}/bi-export")
 
 
 # --- warehouse ----------------------------------------------------------------------------
@@ -359,9 +377,9 @@ def warehouse_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def create_star_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create the star tables in a snapshot of the stored warehouse (twice: the second run
-    creates nothing) and list their columns."""
-    warehouse = Warehouse(spark, data_dir).clone_to(new_run_dir(spark, "warehouse"))
+    """Create the star tables in a new warehouse (twice: the second run creates nothing) and
+    list their columns."""
+    warehouse = Warehouse(spark, new_run_dir(spark, "warehouse"))
     warehouse.create_tables()
     warehouse.create_tables()
     return warehouse.schema_rows()
@@ -380,10 +398,10 @@ def etl_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warehouse_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the first landing to a snapshot of the stored warehouse, skipping stored keys."""
+    """Append the first landing on top of the stored warehouse, skipping stored keys."""
     lines = _lines(spark, data_dir)
     source_file, loaded_at = etl.first_landing(lines)
-    warehouse = Warehouse(spark, data_dir).clone_to(new_run_dir(spark, "warehouse"))
+    warehouse = Warehouse(spark, new_run_dir(spark, "warehouse"), base=Warehouse(spark, data_dir))
     return etl.append_landing(etl.landing_lines(lines, source_file, loaded_at), warehouse, on_conflict="skip")
 
 
@@ -395,9 +413,9 @@ def etl_incremental_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the stored dimensions and facts as headed CSV folders; one row per table written."""
-    return export.export_star_csv(spark, Warehouse(spark, data_dir), new_run_dir(spark, "csv-export"))
+    return export.export_star_csv(spark, Warehouse(spark, data_dir), f"{shared_dir(spark)}/csv-export")
 
 
 def scenario_params(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The what-if factors per shipping mode, made within a BI export of the stored warehouse."""
-    return export.scenario_table(spark, Warehouse(spark, data_dir))
+    """The what-if factors per shipping mode, written with the BI export of the stored warehouse."""
+    return export.export_scenarios(spark, Warehouse(spark, data_dir), f"{shared_dir(spark)}/bi-export")

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from freightline.operators.numbering import number_in_order
+from freightline.session import stage
 
 UNKNOWN = "Unknown"
 
@@ -61,13 +62,15 @@ def encode_categories(
 ) -> DataFrame:
     """Add integer codes for text columns, ranked by sorted value; a null value gets ``null_code``.
 
+    One pass finds the distinct combinations of the columns, from which all codes are made.
     Each code table has one row per distinct value; the join back is a many-to-one equi-join
     that the planner broadcasts when the table is small, else shuffles.
     """
     columns = columns or CODED
+    combinations = stage(df.select(*columns).distinct(), "category-values")
     out = df
     for column, code_column in columns.items():
-        codes = value_codes(df, column, code_column)
+        codes = value_codes(combinations, column, code_column)
         out = out.join(codes, F.col(column) == F.col("_value"), "left").drop("_value")
         out = out.withColumn(code_column, F.coalesce(F.col(code_column), F.lit(null_code)).cast("int"))
     return out

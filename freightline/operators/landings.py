@@ -63,17 +63,13 @@ def file_load_log(lines: DataFrame, facts: DataFrame) -> DataFrame:
 def late_arrivals(lines: DataFrame, max_lag_days: int = 7, fmt: str = RAW_DATETIME_FORMAT) -> DataFrame:
     """Distinct lines whose landing (UTC calendar date) is more than ``max_lag_days`` after the
     calendar date of their order."""
-    order_date = parse_local_datetime("order_date_dateorders", fmt)
-    distinct = distinct_lines(lines.select(*LINE_KEY, "order_item_id", "order_date_dateorders"))
-    dated = distinct.where(F.col("order_date_dateorders").isNotNull()).select(
-        *LINE_KEY, "order_item_id", order_date.alias("order_date")
+    dated = lines.where(F.col("order_date_dateorders").isNotNull()).select(
+        *LINE_KEY, "order_item_id", parse_local_datetime("order_date_dateorders", fmt).alias("order_date")
     )
     lag = F.datediff(utc_date("loaded_at"), F.to_date("order_date"))
-    return (
-        dated.withColumn("lag_days", lag.cast("int"))
-        .where(F.col("lag_days") > max_lag_days)
-        .select("source_file", "line_no", "loaded_at", "order_item_id", "order_date", "lag_days")
-    )
+    late = dated.withColumn("lag_days", lag.cast("int")).where(F.col("lag_days") > max_lag_days)
+    # Copies of a line are equal, so they can go after the filter, with far fewer rows to shuffle.
+    return distinct_lines(late).select("source_file", "line_no", "loaded_at", "order_item_id", "order_date", "lag_days")
 
 
 def parse_line_dates(lines: DataFrame, fmt: str = RAW_DATETIME_FORMAT) -> DataFrame:

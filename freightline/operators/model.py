@@ -19,10 +19,10 @@ from freightline.operators.features import FEATURES
 from freightline.session import shared_dir
 
 # Tree settings. Unlimited depth is not available in Spark (the limit is 30), so trees are
-# grown to depth 10 with 64 candidate splits per feature, which separates all 48 category
-# codes; each split considers sqrt(4) = 2 of the four features.
+# grown to depth 10; each split considers sqrt(4) = 2 of the four features. A feature gets at
+# least this many candidate splits, and more if its codes go higher, so every code stands apart.
 MAX_DEPTH = 10
-MAX_BINS = 64
+LEAST_BINS = 64
 FEATURE_SUBSET = "sqrt"
 
 
@@ -60,12 +60,13 @@ def train_forest(
         classes = [r[0] for r in rows.select(label).distinct().limit(3).collect()]
         if len([c for c in classes if c is not None]) < 2:
             raise ValueError(f"cannot fit a late-delivery model: the label has a single class {classes}")
+        greatest = rows.agg(F.max(F.array_max(vector_to_array(features)))).first()[0]
         forest = RandomForestClassifier(
             featuresCol=features,
             labelCol=label,
             numTrees=num_trees,
             maxDepth=MAX_DEPTH,
-            maxBins=MAX_BINS,
+            maxBins=max(LEAST_BINS, int(greatest) + 2),
             featureSubsetStrategy=FEATURE_SUBSET,
             seed=seed,
             cacheNodeIds=True,

@@ -1,11 +1,9 @@
 """Dense surrogate keys in a global order.
 
-``row_number()`` over an unpartitioned window moves every row into one task, so it is used
-only for a set whose row count has been measured under ``SINGLE_TASK_LIMIT`` (distinct
-geographies, category values). A larger set is range-partitioned on the order, numbered
-inside each partition, and shifted by the sizes of the partitions before it; only one count
-per partition crosses the network as a broadcast, and that table is bounded by the
-partition count, not by the data.
+``row_number()`` over an unpartitioned window moves every row into one task. Here the rows are
+range-partitioned on the order, numbered inside each partition, and shifted by the sizes of the
+partitions before it; only one count per partition crosses the network as a broadcast, and that
+table is bounded by the partition count, not by the data.
 """
 
 from __future__ import annotations
@@ -18,52 +16,26 @@ from pyspark.sql import functions as F
 from freightline.session import shared_dir
 
 
-# Largest row count numbered in a single task.
-SINGLE_TASK_LIMIT = 200_000
-
-
 def number_in_order(
     df: DataFrame,
     order_columns: Sequence[str],
     id_column: str,
     start: int = 1,
     partitions: int | None = None,
-    single_task_limit: int = SINGLE_TASK_LIMIT,
 ) -> DataFrame:
     """Add ``id_column`` = start, start+1, ... following ``order_columns`` (which must be unique).
 
-    The input is counted first. Up to ``single_task_limit`` rows are numbered by one window;
-    beyond it the distributed numbering runs. The input is usually an aggregate over much
-    larger data (first appearances of values), so it is checkpointed to the shared folder
-    once: the count and the numbering then read it instead of computing it twice.
-    """
-    shared_dir(df.sparkSession)
-    df = df.checkpoint(eager=True)
-    if df.count() <= single_task_limit:
-        window = Window.orderBy(*[F.col(c) for c in order_columns])
-        return df.withColumn(id_column, (F.lit(start) + F.row_number().over(window) - 1).cast("long"))
-    return number_in_order_distributed(df, order_columns, id_column, start, partitions)
-
-
-def number_in_order_distributed(
-    df: DataFrame,
-    order_columns: Sequence[str],
-    id_column: str,
-    start: int = 1,
-    partitions: int | None = None,
-) -> DataFrame:
-    """The distributed numbering: range partitions, numbered locally, shifted by offsets.
-
-    The range partitioning is written to the shared checkpoint folder before numbering,
-    because the sampled range bounds are not repeatable between jobs and both the counts and
-    the numbering must see the same partitions; the checkpoint also survives the loss of an
-    executor.
+    The input is usually an aggregate over much larger data (first appearances of values), so it
+    is checkpointed before the range bounds are sampled from it. The range partitioning is
+    checkpointed too, because the bounds are not repeatable between jobs and both the counts and
+    the numbering must see the same partitions.
     """
     spark = df.sparkSession
     shared_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [F.col(c) for c in order_columns]
-    ranged = df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
+    rows = df.checkpoint(eager=True)
+    ranged = rows.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
 
     local = ranged.withColumn("_pos", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

@@ -16,7 +16,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from freightline.schemas import LANDING_KEY, LINE_KEY, LINE_ORDER
+from freightline.schemas import LINE_KEY, LINE_ORDER
 
 
 def line_order(columns: Sequence[str] = LINE_ORDER):
@@ -61,11 +61,6 @@ def first_landings(lines: DataFrame) -> DataFrame:
     return lines.groupBy("source_file").agg(F.min("loaded_at").alias("loaded_at"))
 
 
-def without_relandings(lines: DataFrame) -> DataFrame:
-    """Keep only lines of each file's first landing; a file that lands again is skipped."""
-    return lines.join(first_landings(lines), list(LANDING_KEY), "left_semi")
-
-
 def latest_lines(lines: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """The whole latest line of every ``order_item_id``, by landing then line number."""
     columns = list(columns or lines.columns)

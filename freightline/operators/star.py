@@ -40,7 +40,8 @@ def _first_seen_geographies(lines: DataFrame) -> DataFrame:
     return lines.groupBy(*GEOGRAPHY).agg(F.min(line_order()).alias("_first_seen"))
 
 
-def _null_safe_anti(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+def null_safe_anti(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows of ``left`` whose keys ``right`` lacks; null equals null."""
     renamed = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys])
     cond = None
     for k in keys:
@@ -57,7 +58,7 @@ def location_dimension(lines: DataFrame, start: int = 1) -> DataFrame:
 
 def new_locations(lines: DataFrame, stored: DataFrame, next_id: int) -> DataFrame:
     """Geographies on the lines that ``stored`` lacks, numbered from ``next_id`` by first appearance."""
-    fresh = _null_safe_anti(_first_seen_geographies(lines), stored, GEOGRAPHY)
+    fresh = null_safe_anti(_first_seen_geographies(lines), stored, GEOGRAPHY)
     return number_in_order(fresh, ["_first_seen"], "location_id", next_id).select("location_id", *GEOGRAPHY)
 
 

@@ -127,13 +127,3 @@ def select_markets(view: DataFrame, markets: Iterable[str | None] | None = None)
         return filter_markets(view, markets)
     chosen = default_markets(view).select(F.col("market").alias("_m"))
     return view.join(F.broadcast(chosen), F.col("market").eqNullSafe(F.col("_m")), "left_semi")
-
-
-def dashboard_rows(
-    facts: DataFrame,
-    locations: DataFrame,
-    markets: Iterable[str | None] | None = None,
-    mode: str | None = ALL_MODES,
-) -> DataFrame:
-    """The filtered delivery view behind every dashboard figure."""
-    return filter_shipping_mode(select_markets(delivery_view(facts, locations), markets), mode)

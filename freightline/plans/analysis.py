@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightline.operators import features, metrics, model
+from freightline.session import stage
 
 log = logging.getLogger(__name__)
 
@@ -24,18 +25,6 @@ TEST_FRACTION = 0.2
 MISSING_DAYS = -1
 CORRELATED = ("days_scheduled", "shipping_mode_code", "market_code", "late_delivery_risk")
 
-# Fitted forests of this process, keyed by (application, data folder, kind), so that the
-# jobs that share a model fit it once.
-_MODELS: dict[tuple, RandomForestClassificationModel] = {}
-
-
-def cached_model(spark: SparkSession, data_dir: str, kind: str, fit) -> RandomForestClassificationModel:
-    key = (spark.sparkContext.applicationId, data_dir, kind)
-    if key not in _MODELS:
-        _MODELS[key] = fit()
-    return _MODELS[key]
-
-
 def labelled(view: DataFrame) -> DataFrame:
     return view.where(F.col("late_delivery_risk").isNotNull())
 
@@ -49,30 +38,26 @@ def model_rows(view: DataFrame) -> DataFrame:
     """Labelled rows with codes (null as -1), label and the assembled feature vector.
 
     A missing scheduled-days value enters the trees as -1, below every real day count, in
-    the same way a missing category enters as code -1.
+    the same way a missing category enters as code -1. The rows are written once, for the fit and
+    the scoring to read.
     """
     coded = features.encode_categories(split_rows(view))
-    return model.assemble(
+    rows = model.assemble(
         coded.withColumn("label", F.col("late_delivery_risk").cast("int")).withColumn(
             "days_scheduled", F.coalesce(F.col("days_scheduled"), F.lit(MISSING_DAYS))
         )
     )
+    return stage(rows.select("order_item_id", "split", "label", "features"), "delay-model-rows")
 
 
-def fitted_forest(spark: SparkSession, data_dir: str, view: DataFrame) -> RandomForestClassificationModel:
-    """The unweighted 100-tree forest fitted on the 'train' rows."""
-
-    def fit():
-        train = model_rows(view).where(F.col("split") == "train")
-        return model.train_forest(train, NUM_TREES, seed=SEED)
-
-    return cached_model(spark, data_dir, "delay-forest", fit)
+def fitted_forest(rows: DataFrame) -> RandomForestClassificationModel:
+    """The unweighted 100-tree forest fitted on the 'train' part of ``model_rows``."""
+    return model.train_forest(rows.where(F.col("split") == "train"), NUM_TREES, seed=SEED)
 
 
-def held_out_predictions(spark: SparkSession, data_dir: str, view: DataFrame) -> DataFrame:
-    """(order_item_id, label, prediction) for every held-out row."""
-    forest = fitted_forest(spark, data_dir, view)
-    test = model_rows(view).where(F.col("split") == "test")
+def held_out_predictions(forest: RandomForestClassificationModel, rows: DataFrame) -> DataFrame:
+    """(order_item_id, label, prediction) for every held-out row of ``model_rows``."""
+    test = rows.where(F.col("split") == "test")
     return model.score(forest, test).select("order_item_id", "label", "prediction")
 
 
@@ -108,10 +93,11 @@ class DelayAnalysis:
         return figures
 
 
-def delay_analysis(spark: SparkSession, data_dir: str, view: DataFrame) -> DelayAnalysis:
-    forest = fitted_forest(spark, data_dir, view)
+def delay_analysis(spark: SparkSession, view: DataFrame) -> DelayAnalysis:
+    rows = model_rows(view)
+    forest = fitted_forest(rows)
     return DelayAnalysis(
-        report=model.classification_report(held_out_predictions(spark, data_dir, view)),
+        report=model.classification_report(held_out_predictions(forest, rows)),
         correlations=correlations(view),
         ranking=model.feature_ranking(forest, spark),
         preview=view.orderBy("order_item_id").limit(5),

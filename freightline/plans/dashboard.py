@@ -1,8 +1,9 @@
 """The delivery dashboard: a cached delivery view and the figures computed from it.
 
-The view (completed facts joined to their location) is persisted once and reused by every
-filter change until it is older than the time-to-live; then it is rebuilt from the tables.
-Each figure is a small aggregate over the persisted view.
+The view (completed facts joined to their location) is written once to the shared folder and
+reused by every filter change until it is older than the time-to-live; then it is rebuilt from
+the tables. Queries outside the dashboard never see this copy, as they would see Spark's own
+cache. Each figure is a small aggregate over the view.
 """
 
 from __future__ import annotations
@@ -12,10 +13,10 @@ import time
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 from freightline.operators import metrics, views
+from freightline.session import stage
 
 VIEW_TTL_SECONDS = 3600.0
 
@@ -23,7 +24,7 @@ log = logging.getLogger(__name__)
 
 
 class CachedView:
-    """A persisted DataFrame rebuilt by ``build`` once it is ``ttl`` seconds old."""
+    """A stored DataFrame rebuilt by ``build`` once it is ``ttl`` seconds old."""
 
     def __init__(self, build: Callable[[], DataFrame], ttl: float = VIEW_TTL_SECONDS, clock=time.monotonic):
         self._build = build
@@ -36,18 +37,11 @@ class CachedView:
     def get(self) -> DataFrame:
         now = self._clock()
         if self._df is None or now - self._built_at >= self.ttl:
-            if self._df is not None:
-                self._df.unpersist()
-            self._df = self._build().persist(StorageLevel.MEMORY_AND_DISK)
+            self._df = stage(self._build(), "delivery-view")
             self._built_at = now
             self.builds += 1
         return self._df
 
-    def release(self) -> None:
-        if self._df is not None:
-            self._df.unpersist()
-            self._df = None
-
 
 @dataclass
 class DeliveryReport:

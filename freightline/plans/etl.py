@@ -19,6 +19,7 @@ from freightline.operators.star import (
     customer_dimension,
     location_dimension,
     new_locations,
+    null_safe_anti,
     product_dimension,
     to_fact_rows,
 )
@@ -42,6 +43,10 @@ class KeyConflictError(ValueError):
     """A load would write a key that repeats inside it or is already stored."""
 
 
+class ChangedLandingError(ValueError):
+    """A landing that was already loaded has other lines now."""
+
+
 def landing_lines(lines: DataFrame, source_file: str, loaded_at) -> DataFrame:
     """The distinct lines of one landing."""
     one = lines.where((F.col("source_file") == F.lit(source_file)) & (F.col("loaded_at") == F.lit(loaded_at)))
@@ -161,8 +166,8 @@ def append_landing(
         ).where(F.col("reason") == "stored")
         _raise_on(stored_violations, "landing")
     else:
-        customers = customers.join(stored_customers.select("customer_id"), "customer_id", "left_anti")
-        products = products.join(stored_products.select("product_card_id"), "product_card_id", "left_anti")
+        customers = null_safe_anti(customers, stored_customers, ["customer_id"])
+        products = null_safe_anti(products, stored_products, ["product_card_id"])
         facts = facts.join(stored_facts.select("order_item_id"), "order_item_id", "left_anti")
 
     added = []
@@ -181,13 +186,23 @@ def append_landing(
     return spark.createDataFrame(added, "table_name string, rows_added bigint")
 
 
+def _reject_grown(landings: DataFrame, applied: DataFrame) -> None:
+    """Fail if a landing has more lines than when it was applied, as these would be lost."""
+    before = applied.withColumnRenamed("lines", "applied_lines")
+    grown = landings.join(before, list(LANDING_KEY)).where(F.col("lines") > F.col("applied_lines")).limit(5).collect()
+    if grown:
+        names = ", ".join(f"{row['source_file']} ({row['applied_lines']} to {row['lines']} lines)" for row in grown)
+        raise ChangedLandingError(f"landings have gained lines since they were loaded: {names}")
+
+
 def upsert_landings(
     lines: DataFrame, stored: Warehouse, target: Warehouse, fmt: str = RAW_DATETIME_FORMAT
 ) -> DataFrame:
     """Merge all landed files, in landing order, into the warehouse ``stored``; write ``target``.
 
     Landings apply in (loaded_at, source_file) order; a file that lands again, or a landing
-    already recorded in ``stored``'s landing log, is skipped. An item takes the values of its
+    already recorded in ``stored``'s landing log, is skipped; if a recorded landing has gained
+    lines since, the merge fails and names it. An item takes the values of its
     last applied line; other stored facts stay. New customers and products take their first
     line; new geographies get ids after the stored maximum in order of first appearance.
 
@@ -197,7 +212,9 @@ def upsert_landings(
     log as the commit record; rerunning after a stop rebuilds the same target.
     """
     applied = stored.landing_log()
-    firsts = first_landings(lines)
+    landings = stage(lines.groupBy(*LANDING_KEY).agg(F.count_distinct("line_no").alias("lines")), "landings")
+    _reject_grown(landings, applied)
+    firsts = landings.join(first_landings(landings), list(LANDING_KEY), "left_semi")
     pending = firsts.join(applied.select("source_file"), "source_file", "left_anti")
     # Verbatim copies of a line need no removal here: every reduction below (first line,
     # latest line, first appearance) gives the same result with or without them, so the
@@ -215,10 +232,10 @@ def upsert_landings(
     stored_facts = stored.read("fact_orders")
 
     customers = stored_customers.unionByName(
-        customer_dimension(new_lines).join(stored_customers.select("customer_id"), "customer_id", "left_anti")
+        null_safe_anti(customer_dimension(new_lines), stored_customers, ["customer_id"])
     )
     products = stored_products.unionByName(
-        product_dimension(new_lines).join(stored_products.select("product_card_id"), "product_card_id", "left_anti")
+        null_safe_anti(product_dimension(new_lines), stored_products, ["product_card_id"])
     )
     next_id = (stored_locations.agg(F.max("location_id")).first()[0] or 0) + 1
     locations = stored_locations.unionByName(new_locations(new_lines, stored_locations, next_id))
@@ -237,7 +254,7 @@ def upsert_landings(
     new_facts = to_fact_rows(attach_location_ids(latest, target.read("dim_location")), fmt)
     facts = stored_facts.join(new_facts.select("order_item_id"), "order_item_id", "left_anti").unionByName(new_facts)
     target.overwrite("fact_orders", facts)
-    target.overwrite(LANDING_LOG, applied.unionByName(pending.select("source_file", "loaded_at")))
+    target.overwrite(LANDING_LOG, applied.unionByName(pending.select("source_file", "loaded_at", "lines")))
     return target.read("fact_orders")
 
 
@@ -251,6 +268,7 @@ def csv_to_warehouse(spark, csv_path: str, stored: Warehouse, target: Warehouse,
 
 
 __all__ = [
+    "ChangedLandingError",
     "KeyConflictError",
     "append_landing",
     "csv_to_warehouse",

@@ -8,13 +8,12 @@ coded by sorted rank. A 50-tree forest with balanced class weights is fitted on
 
 from __future__ import annotations
 
-from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightline.operators import features, model
 from freightline.operators.views import FACT_COLUMNS, scoring_view
-from freightline.plans.analysis import cached_model
+from freightline.session import stage
 from freightline.sources import export
 from freightline.sources.warehouse import Warehouse
 
@@ -29,29 +28,27 @@ def scoring_features(view: DataFrame) -> DataFrame:
 
 
 def training_rows(view: DataFrame) -> DataFrame:
+    """Scoring rows with label, class weight and feature vector, written once for fit and scoring."""
     rows = features.fill_label(scoring_features(view))
-    return model.assemble(features.with_class_weights(rows))
+    return stage(model.assemble(features.with_class_weights(rows)), "scoring-rows")
 
 
-def fitted_balanced_forest(spark: SparkSession, data_dir: str, view: DataFrame) -> RandomForestClassificationModel:
-    def fit():
-        return model.train_forest(training_rows(view), NUM_TREES, weight="weight", seed=SEED)
-
-    return cached_model(spark, data_dir, "balanced-forest", fit)
-
-
-def score_all(spark: SparkSession, data_dir: str, view: DataFrame) -> DataFrame:
-    """Every scoring row with Predicted_Late_Delivery and Prediction_Confidence = P(late)."""
-    forest = fitted_balanced_forest(spark, data_dir, view)
-    scored = model.score(forest, training_rows(view))
+def with_late_probability(scored: DataFrame) -> DataFrame:
     return scored.withColumn("Prediction_Confidence", F.col("p_late")).withColumn(
         "Predicted_Late_Delivery", F.when(F.col("p_late") > 0.5, 1).otherwise(0)
     )
 
 
-def scored_facts(spark: SparkSession, data_dir: str, view: DataFrame) -> DataFrame:
+def score_all(view: DataFrame) -> DataFrame:
+    """Every scoring row with Predicted_Late_Delivery and Prediction_Confidence = P(late)."""
+    rows = training_rows(view)
+    forest = model.train_forest(rows, NUM_TREES, weight="weight", seed=SEED)
+    return with_late_probability(model.score(forest, rows))
+
+
+def scored_facts(view: DataFrame) -> DataFrame:
     """Fact columns with imputed mode and days, the label as stored, and the two scores."""
-    scored = score_all(spark, data_dir, view)
+    scored = score_all(view)
     return export.drop_helper_columns(scored).select(*FACT_COLUMNS, "Predicted_Late_Delivery", "Prediction_Confidence")
 
 
@@ -66,7 +63,7 @@ def scored_export(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame
     locations = warehouse.read("dim_location")
     products = warehouse.read("dim_products")
     warehouse.read("dim_customers")
-    scored = scored_facts(spark, data_dir, scoring_view(facts, locations, products))
+    scored = stage(scored_facts(scoring_view(facts, locations, products)), "scored-facts")
     export.export_star_csv(spark, warehouse, out_dir, facts=scored)
-    export.write_csv(export.scenario_rows(spark), f"{out_dir}/{export.SCENARIO_EXPORT}")
+    export.write_scenarios(spark, out_dir)
     return scored

@@ -108,14 +108,6 @@ STAR_TABLES: dict[str, T.StructType] = {
 
 TABLE_SCHEMAS: dict[str, T.StructType] = {"order_lines": ORDER_LINES, **STAR_TABLES}
 
-# Primary key of each warehouse table.
-PRIMARY_KEYS = {
-    "dim_customers": "customer_id",
-    "dim_products": "product_card_id",
-    "dim_location": "location_id",
-    "fact_orders": "order_item_id",
-}
-
 # File order of raw lines: a landing (loaded_at, source_file), then the line inside its file.
 LINE_ORDER = ("loaded_at", "source_file", "line_no")
 # A physical line of a landing; rows equal on these columns are verbatim copies.

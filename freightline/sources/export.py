@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,43 +69,33 @@ def read_back(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.options(**CSV_OPTIONS).option("multiLine", "true").csv(folder)
 
 
-def written_tables(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
-    """(table_name, rows, columns) of CSV folders, counted from what was written."""
-    parts = []
-    for name, folder in folders.items():
-        back = read_back(spark, folder)
-        parts.append(
-            back.agg(F.count(F.lit(1)).alias("rows")).select(
-                F.lit(name).alias("table_name"), "rows", F.lit(len(back.columns)).alias("columns")
-            )
-        )
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
-
-
 def export_star_csv(spark: SparkSession, warehouse: Warehouse, out_dir: str, facts: DataFrame | None = None) -> DataFrame:
     """Write Dim_Customers, Dim_Products, Dim_Location and Fact_Shipments under ``out_dir``.
 
-    ``facts`` defaults to the stored fact table. Returns one row per table written.
+    ``facts`` defaults to the stored fact table. Returns (table_name, rows, columns) per table.
     """
-    folders = {}
-    for table, name in EXPORT_NAMES.items():
-        folders[name] = f"{out_dir}/{name}"
-        write_csv(warehouse.read(table), folders[name])
-    folders[FACT_EXPORT] = f"{out_dir}/{FACT_EXPORT}"
-    write_csv(facts if facts is not None else warehouse.read("fact_orders"), folders[FACT_EXPORT])
-    return written_tables(spark, folders)
+    tables = {name: warehouse.read(table) for table, name in EXPORT_NAMES.items()}
+    tables[FACT_EXPORT] = facts if facts is not None else warehouse.read("fact_orders")
+    written = []
+    for name, rows in tables.items():
+        write_csv(rows, f"{out_dir}/{name}")
+        written.append((name, rows.count(), len(rows.columns)))
+    return spark.createDataFrame(written, "table_name string, rows bigint, columns int")
 
 
 def scenario_rows(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(list(SCENARIOS), "Scenario_Mode string, Cost_Factor double, Speed_Factor double")
 
 
-def scenario_table(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
-    """The scenario factors, made only after all four warehouse tables were read."""
+def write_scenarios(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Write Param_Scenarios under ``out_dir`` and return its rows."""
+    rows = scenario_rows(spark)
+    write_csv(rows, f"{out_dir}/{SCENARIO_EXPORT}")
+    return rows
+
+
+def export_scenarios(spark: SparkSession, warehouse: Warehouse, out_dir: str) -> DataFrame:
+    """Write the scenario factors, only after all four warehouse tables were read."""
     for table in ("dim_customers", "dim_products", "dim_location", "fact_orders"):
-        rows = warehouse.read(table).count()
-        log.info("read %s: %d rows", table, rows)
-    return scenario_rows(spark)
+        log.info("read %s: %d rows", table, warehouse.read(table).count())
+    return write_scenarios(spark, out_dir)

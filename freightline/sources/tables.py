@@ -7,7 +7,8 @@ types and only the columns a query uses are read (column pruning reaches the fil
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from freightline.schemas import TABLE_SCHEMAS
 
@@ -43,3 +44,13 @@ def dim_products(spark: SparkSession, root: str) -> DataFrame:
 
 def dim_location(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "dim_location")
+
+
+def read_if_present(reader: DataFrameReader, path: str) -> DataFrame | None:
+    """The Parquet files at ``path``, or None if there is no such path; other errors are raised."""
+    try:
+        return reader.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None

@@ -9,19 +9,18 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightline.schemas import STAR_TABLES, TABLE_SCHEMAS
 from freightline.session import write_concurrently
-from freightline.sources.tables import read_table, table_path
+from freightline.sources.tables import read_if_present, read_table, table_path
 
 log = logging.getLogger(__name__)
 
 # Log of applied landings, written last by an incremental load as its commit record.
 LANDING_LOG = "_applied_landings"
-LANDING_LOG_SCHEMA = "source_file string, loaded_at timestamp"
+LANDING_LOG_SCHEMA = "source_file string, loaded_at timestamp, lines bigint"
 
 
 class MissingWarehouseError(RuntimeError):
@@ -29,9 +28,13 @@ class MissingWarehouseError(RuntimeError):
 
 
 class Warehouse:
-    def __init__(self, spark: SparkSession, root: str):
+    """Tables below ``root``. With ``base``, its tables are read too and left as they are: what is
+    written goes below ``root`` and reads give both together."""
+
+    def __init__(self, spark: SparkSession, root: str, base: Warehouse | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.base = base
 
     def path(self, name: str) -> str:
         return table_path(self.root, name)
@@ -39,23 +42,24 @@ class Warehouse:
     def _schema(self, name: str):
         return TABLE_SCHEMAS.get(name) or (LANDING_LOG_SCHEMA if name == LANDING_LOG else None)
 
-    def exists(self, name: str) -> bool:
+    def _has_own(self, name: str) -> bool:
         """Whether the table's folder exists; with a declared schema only the path is listed."""
-        reader = self.spark.read
         schema = self._schema(name)
-        if schema is not None:
-            reader = reader.schema(schema)
-        try:
-            reader.parquet(self.path(name))
-            return True
-        except AnalysisException:
-            return False
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return read_if_present(reader, self.path(name)) is not None
+
+    def exists(self, name: str) -> bool:
+        return self._has_own(name) or (self.base is not None and self.base.exists(name))
 
     def read(self, name: str) -> DataFrame:
         """Read a stored table in full; a missing warehouse or table is an error naming it."""
-        if not self.exists(name):
-            raise MissingWarehouseError(f"warehouse table {name!r} not found at {self.path(name)}")
-        return read_table(self.spark, self.root, name)
+        base = self.base.read(name) if self.base is not None and self.base.exists(name) else None
+        if not self._has_own(name):
+            if base is None:
+                raise MissingWarehouseError(f"warehouse table {name!r} not found at {self.path(name)}")
+            return base
+        own = read_table(self.spark, self.root, name)
+        return own if base is None else base.unionByName(own)
 
     def create_tables(self) -> list[str]:
         """Create each star table that is absent, empty and typed; existing tables are untouched.
@@ -85,14 +89,6 @@ class Warehouse:
             return self.spark.read.schema(LANDING_LOG_SCHEMA).parquet(self.path(LANDING_LOG))
         return self.spark.createDataFrame([], LANDING_LOG_SCHEMA)
 
-    def clone_to(self, root: str, names=tuple(STAR_TABLES)) -> Warehouse:
-        """Copy tables into a new warehouse at ``root`` (a snapshot to load into)."""
-        target = Warehouse(self.spark, root)
-        for name in names:
-            if self.exists(name):
-                target.overwrite(name, self.read(name))
-        return target
-
     def schema_rows(self) -> DataFrame:
         """(table_name, position, column_name, data_type) of the four star tables as stored."""
         rows = []
