@@ -419,3 +419,30 @@ def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def scenario_params(spark: SparkSession, data_dir: str) -> DataFrame:
     """The what-if factors per shipping mode, written with the BI export of the stored warehouse."""
     return export.export_scenarios(spark, Warehouse(spark, data_dir), f"{shared_dir(spark)}/bi-export")
+
+
+# --- reviews and what-ifs -----------------------------------------------------------------
+
+
+def late_rate_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often items of each category and department are late."""
+    return metrics.late_rate_by_category(
+        _facts(spark, data_dir), _locations(spark, data_dir), _products(spark, data_dir)
+    )
+
+
+def scenario_cost_by_mode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales and transit days of completed items under the what-if factors of their mode."""
+    return metrics.scenario_cost_by_mode(
+        views.filter_completed(_facts(spark, data_dir)), export.scenario_rows(spark)
+    )
+
+
+def landing_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days after their order date the lines of each landing arrived."""
+    return landings.landing_freshness(_lines(spark, data_dir))
+
+
+def customer_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored customers whose latest landed attributes differ from the stored ones."""
+    return integrity.customer_changes(_lines(spark, data_dir), tables.dim_customers(spark, data_dir))

@@ -7,10 +7,15 @@ whole rows, and pre-aggregate per task, so a hot key costs one row per task.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from freightline.operators.ordering import first_landings, last_per_key
+from freightline.schemas import CUSTOMER_ATTRIBUTES, LANDING_KEY
+
 
 def repeated_keys(load: DataFrame, key: str) -> DataFrame:
     """Non-null keys on two or more rows of ``load``, with how many rows carry them."""
@@ -94,3 +99,19 @@ def attribute_conflicts(df: DataFrame, key: str, attributes: Sequence[str], dime
         .where(F.col("versions") > 1)
     )
     return versions.select(F.lit(dimension).alias("dimension"), F.col(key).cast("long").alias("key_value"), "versions")
+
+
+def customer_changes(lines: DataFrame, customers: DataFrame) -> DataFrame:
+    """Stored customers whose latest landed attributes differ, with both sets side by side.
+
+    Only a file's first landing counts. Text compares exactly, and null equals only null.
+    """
+    first = lines.join(first_landings(lines), list(LANDING_KEY), "left_semi")
+    latest = last_per_key(first, ["customer_id"], list(CUSTOMER_ATTRIBUTES))
+    names = [name for name in customers.columns if name != "customer_id"]
+    stored = customers.select("customer_id", *(F.col(name).alias(f"stored_{name}") for name in names))
+    landed = latest.select(
+        "customer_id", *(F.col(raw).alias(f"latest_{name}") for raw, name in zip(CUSTOMER_ATTRIBUTES, names))
+    )
+    same = reduce(and_, (F.col(f"stored_{name}").eqNullSafe(F.col(f"latest_{name}")) for name in names))
+    return stored.join(landed, "customer_id").where(~same)

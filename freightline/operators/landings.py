@@ -80,3 +80,18 @@ def parse_line_dates(lines: DataFrame, fmt: str = RAW_DATETIME_FORMAT) -> DataFr
         parse_local_datetime("order_date_dateorders", fmt).alias("order_date"),
         parse_local_datetime("shipping_date_dateorders", fmt).alias("shipping_date"),
     )
+
+
+def landing_freshness(lines: DataFrame, fmt: str = RAW_DATETIME_FORMAT) -> DataFrame:
+    """Smallest, exact median and largest lag in days between order date and landing, per landing.
+
+    Lines without an order date don't count; a landing of only such lines has three nulls.
+    """
+    distinct = distinct_lines(lines.select(*LINE_KEY, "order_date_dateorders"))
+    order_date = F.to_date(parse_local_datetime("order_date_dateorders", fmt))
+    lags = distinct.select(*LANDING_KEY, F.datediff(utc_date("loaded_at"), order_date).alias("lag"))
+    return lags.groupBy(*LANDING_KEY).agg(
+        F.min("lag").alias("min_lag_days"),
+        F.percentile("lag", F.lit(0.5)).alias("median_lag_days"),
+        F.max("lag").alias("max_lag_days"),
+    )

@@ -152,3 +152,30 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         for b in columns
     ]
     return df.agg(*stats).select(F.explode(F.array(*pairs)).alias("p")).select("p.col_a", "p.col_b", "p.corr")
+
+
+def late_rate_by_category(facts: DataFrame, locations: DataFrame, products: DataFrame) -> DataFrame:
+    """Items, late items and their share per category and department, of items whose location and
+    product are known. A null category or department is a group; a missing flag is on time."""
+    known = facts.join(locations.select("location_id"), "location_id").join(
+        products.select("product_card_id", "category_name", "department_name"), "product_card_id"
+    )
+    late = F.count_if(F.col("late_delivery_risk") == 1)
+    return known.groupBy("category_name", "department_name").agg(
+        F.count(F.lit(1)).alias("items"), late.alias("late_items"), (late / F.count(F.lit(1))).alias("late_rate")
+    )
+
+
+def scenario_cost_by_mode(completed: DataFrame, scenarios: DataFrame) -> DataFrame:
+    """Items and sales per shipping mode, with sales times the mode's what-if cost factor and mean
+    transit days divided by its speed factor; both are null for a mode without factors."""
+    per_mode = completed.groupBy(F.coalesce("shipping_mode", F.lit("Unknown")).alias("shipping_mode")).agg(
+        F.count(F.lit(1)).alias("items"), F.sum("sales_amount").alias("sales"), F.avg("days_real").alias("days")
+    )
+    return per_mode.join(scenarios, F.col("shipping_mode") == F.col("Scenario_Mode"), "left").select(
+        "shipping_mode",
+        "items",
+        "sales",
+        (F.col("sales") * F.col("Cost_Factor")).alias("scenario_sales"),
+        (F.col("days") / F.col("Speed_Factor")).alias("scenario_days"),
+    )

@@ -258,6 +258,14 @@ def upsert_landings(
     return target.read("fact_orders")
 
 
+def load_csv(spark, csv_path: str, warehouse: Warehouse, fmt: str = RAW_DATETIME_FORMAT) -> DataFrame:
+    """Load a whole CSV export into the empty ``warehouse``; returns its fact rows.
+
+    An item that repeats, a missing column or two headers of one name fail before any write.
+    """
+    return load_landing(read_order_lines_csv(spark, csv_path), warehouse, fmt)
+
+
 def csv_to_warehouse(spark, csv_path: str, stored: Warehouse, target: Warehouse, fmt: str = RAW_DATETIME_FORMAT) -> DataFrame:
     """The whole load: read landed CSV files of order lines, merge them into ``stored``, write
     ``target``. Returns the target's fact table."""
@@ -274,6 +282,7 @@ __all__ = [
     "csv_to_warehouse",
     "first_landing",
     "landing_lines",
+    "load_csv",
     "load_landing",
     "upsert_landings",
 ]

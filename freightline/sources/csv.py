@@ -8,6 +8,8 @@ header name, in any order; extra columns are ignored and a missing one is an err
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,12 +68,36 @@ def _reader(spark: SparkSession, encoding: str, multi_line: bool):
     )
 
 
+def files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
+    """The CSV files at ``path``, those with the same header line together.
+
+    The names of the files come to the driver, as they do whenever Spark lists a folder.
+    """
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        "value",
+        F.monotonically_increasing_id().alias("place"),
+    )
+    headers = lines.where("block = 0").groupBy("file").agg(F.min_by("value", "place").alias("header"))
+    files: dict[str, list[str]] = {}
+    for row in headers.orderBy("file").collect():
+        files.setdefault(row["header"], []).append(unquote(row["file"]))
+    return list(files.values())
+
+
+def raw_header(spark: SparkSession, files: Sequence[str], encoding: str = "ISO-8859-1") -> list[str]:
+    """The header cells as written. Spark's own column names would hide that two are equal."""
+    reader = _reader(spark, encoding, False).option("header", "false")
+    return [cell or "" for cell in reader.csv(files[0]).first()]
+
+
 def csv_header_table(spark: SparkSession, path: str, encoding: str = "ISO-8859-1") -> DataFrame:
     """(position, raw_name, clean_name) for the headers of the CSV files at ``path``.
 
-    Only the header line is read; a header pair that cleans to one name fails.
+    Fails if two headers clean to one name. Of files with different headers the first counts.
     """
-    return header_table(spark, _reader(spark, encoding, False).csv(path).columns)
+    return header_table(spark, raw_header(spark, files_by_header(spark, path)[0], encoding))
 
 
 def _typed(text: Column, data_type: T.DataType) -> Column:
@@ -110,9 +136,16 @@ def read_order_lines_csv(
 ) -> DataFrame:
     """Read headed Latin-1 CSV files of order lines and type them by ``schema``, binding by name.
 
+    Each file is bound by its own header, so the order of columns may differ between files.
     Fields are read as text first, because a schema given to the CSV reader binds by position.
     ``multi_line`` keeps quoted line breaks inside a field; it reads each file in one task, so
     parallelism comes from the number of landed files. Turn it off for large files known to
     hold no line breaks, to let Spark split them.
     """
-    return bind_by_name(_reader(spark, encoding, multi_line).csv(path), schema)
+    parts = []
+    for files in files_by_header(spark, path):
+        header_mapping(raw_header(spark, files, encoding))
+        parts.append(bind_by_name(_reader(spark, encoding, multi_line).csv(files), schema))
+    if not parts:
+        raise HeaderError(f"no file with a header at {path}")
+    return reduce(DataFrame.unionByName, parts)
