@@ -80,7 +80,7 @@ def stage(df: DataFrame, purpose: str) -> DataFrame:
     the shuffles before it.
     """
     path = new_run_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
