@@ -32,7 +32,8 @@ def _cell(word_hash: Column) -> Column:
 
 def word_counts(docs: DataFrame) -> DataFrame:
     """One row with an array of word counts by cell, over the ``text`` of all documents."""
-    cells = docs.select(F.explode(_word_hashes(F.col("text"))).alias("hash")).groupBy(_cell(F.col("hash")).alias("cell"))
+    words = docs.select(F.explode(F.split("text", r"[\x20\x09-\x0D]+")).alias("word")).where("word <> ''")
+    cells = words.groupBy(_cell(F.xxhash64("word")).alias("cell"))
     counted = cells.agg(F.least(F.count(F.lit(1)), F.lit((1 << 20) - 1)).alias("n"))
     every = docs.sparkSession.range(COUNT_CELLS).select(F.col("id").cast("int").alias("cell"))
     filled = every.join(counted, "cell", "left").select("cell", F.coalesce("n", F.lit(0)).alias("n"))
@@ -98,7 +99,7 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     docs = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).where("key IS NOT NULL AND text IS NOT NULL")
     counts = stage(word_counts(docs), "line-word-counts")
     lines = docs.select("key", F.posexplode(F.split("text", "\n")).alias("at", "line"))
-    tokens = _with_tokens(lines, counts).where(F.size("tokens") > 0)
+    tokens = _with_tokens(lines.where(F.col("line").rlike(r"[^\x20\x09-\x0D]")), counts)
     set_id = F.struct(F.xxhash64("tokens"), F.hash("tokens")).alias("set_id")
     every = stage(_summaries(tokens.select("*", set_id), "key", "at", "set_id"), "line-summaries")
 

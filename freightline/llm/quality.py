@@ -166,9 +166,9 @@ def judged(docs: DataFrame, text: str = "text", keep: list[str] | None = None) -
     than bad. Every input row gives one row.
     """
     votes = rules()
-    rows = measured(docs, text, keep).withColumns(votes)
-    if keep:  # otherwise texts are measured twice, which costs less than writing them all
-        rows = stage(rows, "quality-votes")
+    # Written, not only to be read twice: a filter on the verdict would otherwise be evaluated
+    # below the measures, and each of them again for every place that names it.
+    rows = stage(measured(docs, text, keep).withColumns(votes), "quality-votes")
     accuracy, good_share = fit(rows, list(votes))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return (
