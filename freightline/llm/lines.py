@@ -116,7 +116,9 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     line = F.get(F.split("text", "\n"), F.col("at")).alias("line")
     compared = docs.join(places, "key").select("key", "text", F.explode("places").alias("at")).select("key", "at", line)
     whole = _summaries(_with_tokens(compared, counts), F.struct("key", "at").alias("line"), "tokens")
-    whole = _by_token(stage(whole, "compared-lines"))
+    # For the comparison itself 32 bits of each word's hash do, in half the space.
+    short = F.transform("tokens", lambda token: F.shiftright(F.shiftleft(token, 32), 32).cast("int"))
+    whole = _by_token(stage(whole.withColumn("tokens", short), "compared-lines"))
     common = F.size(F.array_intersect("a.tokens", "b.tokens"))
     similar = common * (100 + SIMILARITY_PERCENT) >= SIMILARITY_PERCENT * (F.col("a.n") + F.col("b.n"))
     near = whole.alias("a").join(
