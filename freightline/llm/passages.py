@@ -159,7 +159,8 @@ def repeated_passages(
         .where("source < last")
         .drop("last")
     )
-    matches = found.join(first, "seed").where("key <> source")
+    # Written, so that the join deals out the seeds anew and can split one that is everywhere.
+    matches = found.join(stage(first, "first-seeds"), "seed").where("key <> source")
 
     def chain(table: pa.Table) -> pa.Table:
         a, b = table["at"].to_pylist(), table["source_at"].to_pylist()
