@@ -5,10 +5,11 @@ scatters the runs over a circle of 2^32 places and the second ranks the places.
 coordinate uses the same ranks with the circle turned by one place. Texts that agree on all
 coordinates of a band share a bucket.
 
-Texts with equal sets are one text from the start. In a bucket every text is compared with the
-first one only, so a bucket costs what it holds and not the square of it. Texts that this leaves
-outside the component of others in their bucket are compared again, with those whose signatures
-agree most with theirs. Every comparison counts common runs in the full sets.
+Texts with equal sets are one text from the start. In a bucket every text is first compared with
+the first one only, so texts that are all alike cost what the bucket holds and not the square of it.
+Where this leaves several components in a bucket, all texts of different components are compared.
+So no two texts that share a bucket are left apart untested. Every comparison counts common runs in
+the full sets.
 """
 
 from __future__ import annotations
@@ -30,11 +31,8 @@ from freightline.session import stage
 BANDS, ROWS = 32, 4
 RUN_WORDS = 5
 SIMILARITY_PERCENT = 75
-# Texts compared again are held against the most alike in each bucket, if signatures agree this
-# far: three standard deviations below what texts at the limit agree on.
-SECOND_LOOKS, LEAST_AGREEMENT = 5, 0.63
-# Members of a bucket that meet in one task when they are compared again.
-BUCKET_PART = 4096
+# Texts of a bucket that are compared with each other, or with as many others, in one task.
+BUCKET_PART = 1024
 
 _TURNS = np.arange(BANDS * ROWS, dtype=np.uint32)
 
@@ -55,7 +53,7 @@ def signature(shingles: np.ndarray) -> np.ndarray:
 
 
 def _sketches(docs: DataFrame, key_type: str) -> DataFrame:
-    """Per text: size and digest of its set, band values, and the signature's lowest bytes."""
+    """Per text: size and digest of its set, and band values."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
@@ -64,22 +62,23 @@ def _sketches(docs: DataFrame, key_type: str) -> DataFrame:
             for text in batch["text"]:
                 shingles = shingle_set(hasher.words(text.as_py() or ""), RUN_WORDS)
                 if not len(shingles):
-                    rows.append((0, None, [], None))
+                    rows.append((0, None, []))
                     continue
-                least = signature(shingles)
                 bands = [
                     xxhash.xxh3_64_intdigest(band.tobytes(), seed=number) - 2**63
-                    for number, band in enumerate(least.reshape(BANDS, ROWS))
+                    for number, band in enumerate(signature(shingles).reshape(BANDS, ROWS))
                 ]
-                digest = xxhash.xxh3_128_digest(shingles.tobytes())
-                rows.append((len(shingles), digest, bands, least.astype(np.uint8).tobytes()))
-            types = pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.binary()
+                rows.append((len(shingles), xxhash.xxh3_128_digest(shingles.tobytes()), bands))
+            types = pa.int64(), pa.binary(), pa.list_(pa.int64())
             columns = [pa.array(column, type_) for column, type_ in zip(zip(*rows), types)]
-            yield pa.RecordBatch.from_arrays([batch["key"], *columns], ["key", "n_shingles", "set_id", "bands", "sketch"])
+            yield pa.RecordBatch.from_arrays([batch["key"], *columns], ["key", "n_shingles", "set_id", "bands"])
 
-    return docs.mapInArrow(
-        sketch, f"key {key_type}, n_shingles bigint, set_id binary, bands array<bigint>, sketch binary"
-    )
+    return docs.mapInArrow(sketch, f"key {key_type}, n_shingles bigint, set_id binary, bands array<bigint>")
+
+
+def _similar(common, size, other_size):
+    """Whether sets with so many common runs are near-copies; takes numbers or arrays."""
+    return 100 * common >= SIMILARITY_PERCENT * (size + other_size - common)
 
 
 def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
@@ -93,7 +92,7 @@ def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
             for one, other in zip(batch["text_a"].to_pylist(), batch["text_b"].to_pylist()):
                 one, other = shingles(one), shingles(other)
                 common = len(np.intersect1d(one, other, assume_unique=True))
-                similar.append(100 * common >= SIMILARITY_PERCENT * (len(one) + len(other) - common))
+                similar.append(_similar(common, len(one), len(other)))
             yield batch.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
 
     pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
@@ -103,40 +102,69 @@ def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     return pairs.mapInArrow(confirm, pairs.select("a", "b").schema)
 
 
-def _second_looks(members: DataFrame, key_type: str) -> DataFrame:
-    """Pairs of bucket members from different components, for the members outside the largest.
+def _links_between(sets: list[np.ndarray], component: np.ndarray, n_left: int) -> Iterator[tuple[int, int]]:
+    """Links that join components, from comparing texts of different components.
 
-    Large buckets are dealt into parts. Members outside the largest component go to all parts,
-    the others to one, so that each of the former still meets the whole bucket.
+    The first ``n_left`` texts are compared with all others behind them, or, if there are more
+    texts than these, with the texts after the first ``n_left`` only.
+    """
+    component, sizes = component.copy(), np.array([len(s) for s in sets])
+    ends = np.cumsum(sizes)
+    begins = ends - sizes
+    numbers = np.unique(np.concatenate(sets), return_inverse=True)[1]
+    present = np.zeros(len(numbers), bool)
+    for at in range(n_left):
+        start = at + 1 if n_left == len(sets) else n_left
+        if (component[start:] == component[at]).all():
+            continue
+        own = numbers[begins[at] : ends[at]]
+        present[own] = True
+        common = np.add.reduceat(present[numbers[begins[start] :]], begins[start:] - begins[start], dtype=np.int64)
+        present[own] = False
+        for other in start + np.flatnonzero(_similar(common, sizes[at], sizes[start:])):
+            if component[other] != component[at]:
+                yield at, other
+                component[component == component[other]] = component[at]
+
+
+def _links_within_buckets(members: DataFrame, docs: DataFrame, key_type: str) -> DataFrame:
+    """Links between texts that share a bucket but not a component, each pair compared once.
+
+    The texts outside a bucket's largest component and those in it are dealt into parts. Each part
+    of the former meets itself and every other part.
     """
     by_component = members.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"))
-    main = by_component.groupBy("bucket").agg(
-        F.max_by("component", F.struct("n", "component")).alias("main"), F.sum("n").alias("n"), F.count("*").alias("parts")
+    split = (
+        by_component.groupBy("bucket")
+        .agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.max("n").alias("n_main"), F.sum("n").alias("n"))
+        # Two texts have been compared already.
+        .where("n > n_main AND n > 2")
+    )
+    outside, fits = F.col("component") != F.col("main"), F.col("n") <= BUCKET_PART
+    parts_outside = F.when(fits, 1).otherwise(F.ceil((F.col("n") - F.col("n_main")) / BUCKET_PART)).cast("int")
+    parts_main = F.when(fits, 0).otherwise(F.ceil(F.col("n_main") / BUCKET_PART)).cast("int")
+    own = F.when(outside | fits, F.pmod(F.xxhash64("key"), "parts_outside")).otherwise(
+        F.col("parts_outside") + F.pmod(F.xxhash64("key"), F.greatest("parts_main", F.lit(1)))
     )
-    split = main.where("parts > 1").select("bucket", "main", F.ceil(F.col("n") / BUCKET_PART).cast("int").alias("parts"))
-    own = F.pmod(F.xxhash64("key", "bucket"), F.col("parts")).cast("int")
+    met = F.col("parts_outside") + F.when(outside, F.col("parts_main")).otherwise(0)
     dealt = (
         members.join(split, "bucket")
-        .withColumn("outside", F.col("component") != F.col("main"))
-        .withColumn("own", own)
-        .withColumn("part", F.explode(F.when(F.col("outside"), F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(F.array("own"))))
-        .select("bucket", "part", "key", "component", "outside", "sketch")
+        .select("*", parts_outside.alias("parts_outside"), parts_main.alias("parts_main"), outside.alias("outside"))
+        .select("bucket", "key", "component", "outside", own.cast("int").alias("own"), F.explode(F.sequence(F.lit(0), met - 1)).alias("other"))
+        .withColumns({"left": F.least("own", "other"), "right": F.greatest("own", "other")})
+        .drop("other")
+        .join(docs.where(F.col("text").rlike(r"\S")), "key")
     )
 
     def compare(table: pa.Table) -> pa.Table:
-        keys, components_, outside = (table[c].to_numpy() for c in ("key", "component", "outside"))
-        sketches = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8).reshape(len(keys), -1)
-        a, b = [], []
-        for at in np.flatnonzero(outside):
-            agreement = (sketches == sketches[at]).mean(axis=1)
-            agreement[components_ == components_[at]] = 0
-            for other in np.argsort(-agreement, kind="stable")[:SECOND_LOOKS]:
-                if agreement[other] >= LEAST_AGREEMENT:
-                    a.append(keys[at])
-                    b.append(keys[other])
-        return pa.table({"a": pa.array(a, table["key"].type), "b": pa.array(b, table["key"].type)})
+        # Texts of the largest component come last: they need no comparison with each other.
+        table = table.sort_by([("own", "ascending"), ("outside", "descending")])
+        own, hasher = table["own"].to_numpy(), WordHasher()
+        sets = [shingle_set(hasher.words(text.as_py()), RUN_WORDS) for text in table["text"]]
+        links = list(_links_between(sets, table["component"].to_numpy(), int((own == own[0]).sum())))
+        return pa.table({side: table["key"].take(pa.array([link[i] for link in links], pa.int64())) for i, side in enumerate("ab")})
 
-    return dealt.groupBy("bucket", "part").applyInArrow(compare, f"a {key_type}, b {key_type}")
+    return dealt.groupBy("bucket", "left", "right").applyInArrow(compare, f"a {key_type}, b {key_type}")
 
 
 def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -152,11 +180,11 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     key_type = docs.schema[key].dataType.simpleString()
     docs = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     sketches = stage(_sketches(docs, key_type), "near-copy-sketches")
-    # All texts of one set have the same bands and sketch.
+    # All texts of one set have the same bands.
     texts = stage(
         sketches.where("key IS NOT NULL AND n_shingles > 0")
         .groupBy("set_id")
-        .agg(F.min("key").alias("key"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch")),
+        .agg(F.min("key").alias("key"), F.first("bands").alias("bands")),
         "near-copy-texts",
     )
     buckets = texts.select("key", F.explode("bands").alias("bucket"))
@@ -165,12 +193,10 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     links = stage(_confirmed(shared.select(F.col("first").alias("a"), F.col("key").alias("b")).where("a <> b"), docs), "near-copy-links")
 
     found = components(links, "a", "b")
-    members = (
-        shared.join(texts.select("key", "sketch"), "key")
-        .join(found.withColumnRenamed("node", "key"), "key", "left")
-        .select("bucket", "key", "sketch", F.coalesce("component", "key").alias("component"))
+    members = shared.join(found.withColumnRenamed("node", "key"), "key", "left").select(
+        "bucket", "key", F.coalesce("component", "key").alias("component")
     )
-    more = _confirmed(_second_looks(stage(members, "near-copy-members"), key_type), docs)
+    more = _links_within_buckets(stage(members, "near-copy-members"), docs, key_type)
     found = components(links.union(more), "a", "b")
 
     component = F.coalesce("component", "first_key")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 from freightline.llm import lines, near_copies, passages
 from freightline.llm.components import components
 from tests.llm.texts import ODD_TEXTS, documents, prose
@@ -36,6 +38,25 @@ def test_near_copies_share_the_smallest_id(spark):
     assert kept.count() == len(rows) - 3
 
 
+def test_near_copies_are_found_among_versions_that_look_more_alike(spark, monkeypatch):
+    # Each text of the pair has 60 versions that fall just short of being near-copies, while the
+    # signatures of the pair agree less than its similarity lets expect.
+    one = prose(103, 200)
+    other = changed(one, range(20, 180, 32))
+    places = random.Random(8)
+    versions = []
+    for n in range(120):
+        words = (one, other)[n % 2].split()
+        for part in range(6):
+            words[5 + 32 * part + places.randrange(24)] = f"version{n}"
+        versions.append(" ".join(words))
+    docs = documents(spark, [*enumerate(versions), (1000, one), (1001, other)])
+    for most_in_a_part in (near_copies.BUCKET_PART, 7):
+        monkeypatch.setattr(near_copies, "BUCKET_PART", most_in_a_part)
+        found = {row.doc_id: row.component_id for row in near_copies.near_copies(docs).collect()}
+        assert found[1000] == found[1001]
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(n, n + 1) for n in range(1, 60)] + [(100, 101)], "a int, b int")
     found = dict(components(links, "a", "b").collect())
