@@ -46,27 +46,21 @@ def seeds(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def chains(a: list[int], b: list[int]) -> list[list[int]]:
     """Chains of matches (place ``a[i]`` in one text, ``b[i]`` in the other), as lists of indices.
 
-    Places rise in both texts along a chain. The best way to reach each match comes from a
-    Fenwick tree over ``b`` of the best scores so far, to which the words passed are added so that
-    the cost of a gap does not depend on where it is asked for.
+    Places rise in both texts along a chain. Each match follows the best of those at most
+    ``MOST_GAP`` words before it in both texts, if that gains more than the gap costs.
     """
-    ranks = {place: rank for rank, place in enumerate(sorted(set(b)), 1)}
-    tree: list[tuple[float, int]] = [(0.0, -1)] * (len(ranks) + 1)
     score, before = [0.0] * len(a), [-1] * len(a)
     order = sorted(range(len(a)), key=lambda i: (a[i], -b[i]))
-    for i in order:
-        best, rank = (0.0, -1), ranks[b[i]] - 1
-        while rank:
-            best = max(best, tree[rank])
-            rank -= rank & -rank
-        reached = best[0] - GAP_COST * (a[i] + b[i]) / 2
-        if best[1] >= 0 and reached > 0 and max(a[i] - a[best[1]], b[i] - b[best[1]]) <= MOST_GAP:
-            score[i], before[i] = reached, best[1]
+    near = 0
+    for at, i in enumerate(order):
+        while a[i] - a[order[near]] > MOST_GAP:
+            near += 1
+        for j in order[near:at]:
+            if a[j] < a[i] and 0 < b[i] - b[j] <= MOST_GAP:
+                reached = score[j] - GAP_COST * (a[i] - a[j] + b[i] - b[j]) / 2
+                if reached > score[i]:
+                    score[i], before[i] = reached, j
         score[i] += SEED_GAIN
-        entry, rank = (score[i] + GAP_COST * (a[i] + b[i]) / 2, i), ranks[b[i]]
-        while rank < len(tree):
-            tree[rank] = max(tree[rank], entry)
-            rank += rank & -rank
     found, used = [], set()
     for i in sorted(order, key=lambda i: -score[i]):
         chain = []
@@ -163,7 +157,8 @@ def repeated_passages(
     matches = found.join(stage(first, "first-seeds"), "seed").where("key <> source")
 
     def chain(table: pa.Table) -> pa.Table:
-        a, b = table["at"].to_pylist(), table["source_at"].to_pylist()
+        # Rows that repeat a key and its text repeat the matches.
+        a, b = zip(*sorted(set(zip(table["at"].to_pylist(), table["source_at"].to_pylist()))))
         # Two seeds lie in any passage long enough to count. In a run of one word they are equal
         # and meet a single place of the source, so the first of them stands for the run.
         long_enough = [c for c in chains(a, b) if len(c) > 1] + [[i] for i in first_of_repeated(a, b)]

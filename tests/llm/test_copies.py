@@ -79,6 +79,16 @@ def test_repeated_passages_are_found_where_they_lie(spark):
     ]
 
 
+def test_a_second_passage_of_the_same_source_is_found(spark):
+    long, short = prose(16, 200), prose(17, 60)
+    rows = [(54, f"{long} {prose(18, 100)} {short}"), (55, f"{long} {prose(19, 100)} {short}")]
+    found = passages.repeated_passages(documents(spark, rows)).collect()
+    assert sorted((r.doc_id, r.start, r.n_words, r.source_id, r.source_start) for r in found) == [
+        (55, 0, 200, 54, 0),
+        (55, 300, 60, 54, 300),
+    ]
+
+
 def test_repeated_lines_by_brute_force(spark):
     line = "ten plain words that stand in one line of text"
     rows = [
