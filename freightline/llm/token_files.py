@@ -69,13 +69,17 @@ def document_tokens(
     blocks = files.mapInArrow(search, from_arrow_schema(_BLOCKS))
     stream = Window.partitionBy("folder").orderBy("file", "block")
     before = stream.rowsBetween(Window.unboundedPreceding, -1)
-    after_last = F.when(F.size("ends") > 0, F.col("base") + F.element_at("ends", -1) + 1)
-    placed = (
-        blocks.withColumn("base", F.coalesce(F.sum("n_ids").over(before), F.lit(0)))
+    after_last = F.col("base") + F.col("last_end") + 1
+    # The scan runs in one task per folder, so the documents' places stay out of it and meet its
+    # results block by block. The files are searched twice for that.
+    offsets = (
+        blocks.select("folder", "file", "block", "n_ids", F.try_element_at("ends", F.lit(-1)).alias("last_end"))
+        .withColumn("base", F.coalesce(F.sum("n_ids").over(before), F.lit(0)))
         # Where the document that this block continues began.
         .withColumn("open_since", F.coalesce(F.max(after_last).over(before), F.lit(0)))
         .withColumn("is_last", F.lead("block").over(stream).isNull())
     )
+    placed = blocks.drop("n_ids").join(offsets.select("folder", "file", "block", "base", "open_since"), ["folder", "file", "block"])
     complete = placed.select(
         "folder", "base", "open_since", F.explode(F.arrays_zip("begins", "ends")).alias("doc")
     ).select(
@@ -85,7 +89,7 @@ def document_tokens(
         F.lit(True).alias("ended"),
     )
     began, end = F.coalesce(after_last, "open_since"), F.col("base") + F.col("n_ids")
-    rest = placed.where(F.col("is_last") & (began < end)).select(
+    rest = offsets.where(F.col("is_last") & (began < end)).select(
         "folder", began.alias("start"), end.alias("end"), F.lit(False).alias("ended")
     )
     documents = complete.unionByName(rest)

@@ -71,3 +71,16 @@ def test_documents_run_on_across_blocks_and_files(spark, scratch):
         found = token_files.document_tokens(spark, scratch, separator_id=9, block_ids=block_ids)
         rows = sorted((row.start, row.n_tokens, row.ended) for row in found.collect())
         assert rows == [(0, 3, True), (4, 0, True), (5, 5, True), (11, 1, False)]
+
+
+def test_the_scan_over_blocks_carries_no_documents(spark, scratch):
+    with open(f"{scratch}/part-0.bin", "wb") as out:
+        out.write(np.array([7, 9, 7, 9], "<u2").tobytes())
+    found = token_files.document_tokens(spark, scratch, separator_id=9)
+    nodes, scanned = [found._jdf.queryExecution().optimizedPlan()], []
+    while nodes:
+        node = nodes.pop()
+        children = [node.children().apply(at) for at in range(node.children().size())]
+        scanned += [child.output().mkString(" ") for child in children if node.nodeName() == "Window"]
+        nodes += children
+    assert scanned and not any("begins#" in columns or "ends#" in columns for columns in scanned)
