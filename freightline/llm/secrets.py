@@ -7,7 +7,8 @@ between neighbours, combined by Fisher's method. Random strings have p-values sp
 0 to 1, while identifiers, paths and long words have p-values near 0. So how many random strings
 there are can be read off the upper half of the p-values, and with it the share of false
 discoveries above any cut. The cut is set for each class of lengths, because short strings are
-harder to tell apart.
+harder to tell apart. Strings without a digit are not tested, so random strings of letters only are
+not found unless they have a known form.
 """
 
 from __future__ import annotations
