@@ -10,7 +10,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freightline.llm import bpe, lines, near_copies, packing, passages, quality, secrets, topk, toxicity
+from freightline.llm import (
+    bpe,
+    importance,
+    lexical_search,
+    lexicon_bpe,
+    lines,
+    near_copies,
+    packing,
+    passages,
+    quality,
+    secrets,
+    topk,
+    toxicity,
+)
 from freightline.llm.tables import read_table, tokenizer_file
 
 
@@ -106,3 +119,24 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the lines of each document that an earlier line of the corpus says already."""
     return lines.repeated_lines(read_table(spark, data_dir, "documents"))
+
+
+def lexicon_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode every text with a lexicon of the corpus's words and decode it again: token count and
+    digests of the ids, as decimal numbers between commas, and of the text."""
+    docs, vocabulary = read_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json")
+    encoded = lexicon_bpe.encode(docs, vocabulary, lexicon_bpe.compile_lexicon(docs, vocabulary))
+    numbers = F.array_join(F.col("ids").cast("array<string>"), ",")
+    digest = F.struct("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(numbers, 256).alias("ids_sha256"))
+    decoded = lexicon_bpe.decode(encoded.select(digest.alias("doc"), "ids"), vocabulary, key="doc")
+    return decoded.select("doc.*", F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best by its words."""
+    return lexical_search.ranked(*(read_table(spark, data_dir, name) for name in ("documents", "benchmark")), k=50)
+
+
+def importance_draw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weigh every document by how much its wording is like the benchmark's, and draw 5 % of them."""
+    return importance.importance(*(read_table(spark, data_dir, name) for name in ("documents", "benchmark")))
