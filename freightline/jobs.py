@@ -11,13 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freightline.operators import features, integrity, landings, metrics, model, ordering, star, views
-from freightline.plans import analysis, etl, scoring
+from freightline.operators import customers, features, integrity, landings, metrics, model, ordering, star, views
+from freightline.plans import analysis, etl, late_scorer, refresh, scoring
+from freightline.plans import delivery_cube as cube
 from freightline.plans.dashboard import DeliveryDashboard
 from freightline.schemas import CUSTOMER_ATTRIBUTES, LINE_KEY, ORDER_LINES, PRODUCT_ATTRIBUTES
-from freightline.session import new_run_dir, shared_dir
+from freightline.session import new_run_dir, shared_dir, stage
 from freightline.sources import csv as csv_source
 from freightline.sources import export, tables
+from freightline.sources.published import PublishedWarehouse
 from freightline.sources.warehouse import Warehouse
 
 # Parameter values of the dashboard filter jobs.
@@ -206,8 +208,8 @@ def _dashboard(spark: SparkSession, data_dir: str) -> DeliveryDashboard:
 
 
 def filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
-    dashboard = _dashboard(spark, data_dir)
-    return dashboard.filter_options()
+    """What the dashboard lets a user choose, from the tables as they are now."""
+    return views.filter_options(_delivery_view(spark, data_dir))
 
 
 def default_markets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -272,6 +274,21 @@ def delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.kpis
 
 
+def delivery_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the sums that all dashboard figures follow from, and return them as stored.
+
+    The report for the default selection is then made from the stored sums alone and logged.
+    """
+    stored = stage(cube.delivery_cube(_delivery_view(spark, data_dir)), "delivery-cube")
+    cube.report(stored).render()
+    return stored
+
+
+def region_lateness_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late share of each order region by month, to see where deliveries get worse."""
+    return metrics.region_lateness_trend(_facts(spark, data_dir), _locations(spark, data_dir))
+
+
 # --- features and models -----------------------------------------------------------------
 
 
@@ -368,6 +385,25 @@ def scored_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.scored_export(spark, data_dir, f"{shared_dir(spark)}/bi-export")
 
 
+def score_new_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Foretell late delivery of landed items that the warehouse does not hold yet.
+
+    The scorer is fitted once for the warehouse as it is and reused until that changes.
+    """
+    scorer = late_scorer.stored_scorer(_scoring_view(spark, data_dir))
+    return late_scorer.new_order_scores(scorer, _lines(spark, data_dir), _facts(spark, data_dir))
+
+
+def score_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the scorer would have foretold each past quarter from the items before it."""
+    return late_scorer.quarterly_backtest(_scoring_view(spark, data_dir))
+
+
+def what_if_mode_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often stored items would be late if they were sent by another shipping mode."""
+    return late_scorer.mode_risk(_scoring_view(spark, data_dir), export.scenario_rows(spark))
+
+
 # --- warehouse ----------------------------------------------------------------------------
 
 
@@ -377,10 +413,11 @@ def warehouse_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def create_star_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create the star tables in a new warehouse (twice: the second run creates nothing) and
-    list their columns."""
-    warehouse = Warehouse(spark, new_run_dir(spark, "warehouse"))
-    warehouse.create_tables()
+    """Create those star tables that the stored warehouse lacks and list the columns of all four.
+
+    What is stored stays as it is; tables that are missing are created beside it.
+    """
+    warehouse = Warehouse(spark, new_run_dir(spark, "warehouse"), base=Warehouse(spark, data_dir))
     warehouse.create_tables()
     return warehouse.schema_rows()
 
@@ -411,6 +448,14 @@ def etl_incremental_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return etl.upsert_landings(_lines(spark, data_dir), Warehouse(spark, data_dir), target)
 
 
+def verified_warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the landings that arrived whole into a published copy of the stored warehouse; one row
+    per order month tells what changed in it."""
+    warehouse = PublishedWarehouse(spark, new_run_dir(spark, "published-warehouse"))
+    warehouse.adopt(Warehouse(spark, data_dir))
+    return refresh.refresh(_lines(spark, data_dir), tables.landing_manifest(spark, data_dir), warehouse).months
+
+
 def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the stored dimensions and facts as headed CSV folders; one row per table written."""
     return export.export_star_csv(spark, Warehouse(spark, data_dir), f"{shared_dir(spark)}/csv-export")
@@ -446,3 +491,23 @@ def landing_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored customers whose latest landed attributes differ from the stored ones."""
     return integrity.customer_changes(_lines(spark, data_dir), tables.dim_customers(spark, data_dir))
+
+
+def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each customer's attributes and when it was valid."""
+    return customers.customer_history(_lines(spark, data_dir), tables.dim_customers(spark, data_dir))
+
+
+def repeat_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, first and last order date and sales of each customer."""
+    return customers.repeat_customers(_facts(spark, data_dir))
+
+
+def retention_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What share of the customers who first ordered in a month order again in later ones."""
+    return customers.retention(_facts(spark, data_dir))
+
+
+def landing_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which landings arrived whole, by the sender's manifest."""
+    return landings.landing_completeness(_lines(spark, data_dir), tables.landing_manifest(spark, data_dir))

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from freightline.operators.numbering import number_in_order
-from freightline.session import stage
 
 UNKNOWN = "Unknown"
 
@@ -46,34 +45,40 @@ def fill_label(df: DataFrame, flag: str = "late_delivery_risk", label: str = "la
     return df.withColumn(label, F.coalesce(F.col(flag), F.lit(0)).cast("int"))
 
 
-def value_codes(df: DataFrame, column: str, code_column: str) -> DataFrame:
-    """Code table: each distinct non-null value with its 0-based rank in binary (code point) order.
+def code_table(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """(feature, value, code): each column's distinct non-null values with their 0-based ranks in
+    binary (code point) order.
 
-    The distinct values are found with a partial aggregation and numbered with a
-    range-partitioned numbering, so no task sees more than its share of the values.
+    The values of all columns are found in one pass, with a partial aggregation, and numbered
+    together in a range-partitioned numbering, so no task sees more than its share of them.
     """
-    distinct = df.select(F.col(column).alias("_value")).where(F.col("_value").isNotNull()).distinct()
-    coded = number_in_order(distinct, ["_value"], "_code", start=0)
-    return coded.select(F.col("_value"), F.col("_code").cast("int").alias(code_column))
+    pairs = F.array(*(F.struct(F.lit(c).alias("feature"), F.col(c).alias("value")) for c in columns))
+    values = df.select(*columns).distinct().select(F.inline(pairs)).where("value IS NOT NULL").distinct()
+    numbered = number_in_order(values, ["feature", "value"], "place")
+    first = F.min("place").over(Window.partitionBy("feature"))
+    return numbered.select("feature", "value", (F.col("place") - first).cast("int").alias("code"))
+
+
+def with_codes(df: DataFrame, codes: DataFrame, columns: dict[str, str], absent: dict[str, int] | int = -1) -> DataFrame:
+    """Add the codes of ``columns`` (column to name of its code) from a ``code_table``.
+
+    A null, or a value that the table lacks, gets ``absent``, which may differ by column. Each join
+    is a many-to-one equi-join that the planner broadcasts when the table is small, else shuffles.
+    """
+    for column, code_column in columns.items():
+        own = codes.where(F.col("feature") == column).select(F.col("value").alias("_value"), F.col("code").alias(code_column))
+        fallback = absent if isinstance(absent, int) else absent[column]
+        df = df.join(own, F.col(column) == F.col("_value"), "left").drop("_value")
+        df = df.withColumn(code_column, F.coalesce(F.col(code_column), F.lit(fallback)).cast("int"))
+    return df
 
 
 def encode_categories(
     df: DataFrame, columns: dict[str, str] | None = None, null_code: int = -1
 ) -> DataFrame:
-    """Add integer codes for text columns, ranked by sorted value; a null value gets ``null_code``.
-
-    One pass finds the distinct combinations of the columns, from which all codes are made.
-    Each code table has one row per distinct value; the join back is a many-to-one equi-join
-    that the planner broadcasts when the table is small, else shuffles.
-    """
+    """Add integer codes for text columns, ranked by sorted value; a null value gets ``null_code``."""
     columns = columns or CODED
-    combinations = stage(df.select(*columns).distinct(), "category-values")
-    out = df
-    for column, code_column in columns.items():
-        codes = value_codes(combinations, column, code_column)
-        out = out.join(codes, F.col(column) == F.col("_value"), "left").drop("_value")
-        out = out.withColumn(code_column, F.coalesce(F.col(code_column), F.lit(null_code)).cast("int"))
-    return out
+    return with_codes(df, code_table(df, list(columns)), columns, null_code)
 
 
 def feature_array(columns: Sequence[str] = FEATURES) -> Column:

@@ -95,3 +95,38 @@ def landing_freshness(lines: DataFrame, fmt: str = RAW_DATETIME_FORMAT) -> DataF
         F.percentile("lag", F.lit(0.5)).alias("median_lag_days"),
         F.max("lag").alias("max_lag_days"),
     )
+
+
+def landing_completeness(lines: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Per landing, whether its file arrived whole by the sender's line count and checksum.
+
+    The checksum adds up the CRC-32 of ``line_no,order_item_id`` over the lines, so it finds lines that
+    were swapped for others. ``status`` is 'complete', 'truncated' (fewer lines than sent), 'surplus'
+    (more), 'altered' (as many, but others), 'unlisted' (the sender says nothing of the file) or
+    'missing' (a listed file that has not landed; it has one row, without a landing time). Lines
+    stored twice count once.
+    """
+    line = F.concat_ws(",", F.col("line_no").cast("string"), F.col("order_item_id").cast("string"))
+    landed = (
+        distinct_lines(lines.select(*LINE_KEY, "order_item_id"))
+        .groupBy(*LANDING_KEY)
+        .agg(F.count(F.lit(1)).alias("landed_lines"), F.sum(F.crc32(line.cast("binary"))).alias("landed_checksum"))
+    )
+    both = landed.join(manifest, "source_file", "full").select(
+        "source_file",
+        "loaded_at",
+        F.coalesce("landed_lines", F.lit(0)).alias("landed_lines"),
+        F.coalesce("landed_checksum", F.lit(0)).alias("landed_checksum"),
+        "expected_lines",
+        "checksum",
+    )
+    n, expected = F.col("landed_lines"), F.col("expected_lines")
+    status = (
+        F.when(F.col("checksum").isNull(), "unlisted")
+        .when((n == expected) & (F.col("landed_checksum") == F.col("checksum")), "complete")
+        .when(F.col("loaded_at").isNull(), "missing")
+        .when(n < expected, "truncated")
+        .when(n > expected, "surplus")
+        .otherwise("altered")
+    )
+    return both.withColumn("status", status).drop("checksum")

@@ -12,6 +12,8 @@ from itertools import combinations_with_replacement
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from freightline.operators.views import filter_completed
+
 ON_TIME_TARGET = 85.0
 
 
@@ -37,9 +39,13 @@ def kpis(view: DataFrame, target: float = ON_TIME_TARGET) -> DataFrame:
 
     A null flag counts as on time; the mean of no sales is null.
     """
-    agg = view.agg(*kpi_columns())
+    return with_rates(view.agg(*kpi_columns()), target)
+
+
+def with_rates(totals: DataFrame, target: float = ON_TIME_TARGET) -> DataFrame:
+    """A row of total items, late items and mean sales, with the on-time rate and its gap to ``target``."""
     rate = _on_time_rate(F.col("total_orders"), F.col("late_orders"))
-    return agg.select(
+    return totals.select(
         "total_orders",
         "late_orders",
         rate.alias("on_time_rate"),
@@ -125,6 +131,11 @@ def market_region_rollup(view: DataFrame) -> DataFrame:
             F.grouping_id().alias("_gid"),
         )
     )
+    return rollup_levels(grouped)
+
+
+def rollup_levels(grouped: DataFrame) -> DataFrame:
+    """The market and region rows of a rollup over both, whose ``grouping_id`` is ``_gid``."""
     return grouped.where(F.col("_gid") < 3).select(
         F.when(F.col("_gid") == 0, F.lit("region")).otherwise(F.lit("market")).alias("level"),
         "market",
@@ -179,3 +190,21 @@ def scenario_cost_by_mode(completed: DataFrame, scenarios: DataFrame) -> DataFra
         (F.col("sales") * F.col("Cost_Factor")).alias("scenario_sales"),
         (F.col("days") / F.col("Speed_Factor")).alias("scenario_days"),
     )
+
+
+def region_lateness_trend(facts: DataFrame, locations: DataFrame) -> DataFrame:
+    """Late share of completed items per order region and month, and its change to the month before.
+
+    ``change`` is null where the region has no items in the calendar month just before, so a gap is
+    never bridged. Items without a region or an order date are left out; a missing flag is on time.
+    """
+    completed = filter_completed(facts).join(locations.select("location_id", "order_region"), "location_id")
+    monthly = (
+        completed.where("order_region IS NOT NULL AND order_date IS NOT NULL")
+        .groupBy("order_region", F.trunc("order_date", "month").alias("order_month"))
+        .agg(F.count(F.lit(1)).alias("items"), _late().alias("late_items"))
+        .withColumn("late_share", F.col("late_items") / F.col("items"))
+    )
+    months = Window.partitionBy("order_region").orderBy("order_month")
+    follows = F.lag("order_month").over(months) == F.add_months("order_month", -1)
+    return monthly.withColumn("change", F.when(follows, F.col("late_share") - F.lag("late_share").over(months)))

@@ -106,6 +106,15 @@ def first_seen_values(view: DataFrame, column: str, order_column: str = "order_i
     )
 
 
+def filter_options(view: DataFrame) -> DataFrame:
+    """(field, value, position) of the markets and shipping modes in order of first appearance."""
+    parts = [
+        first_seen_values(view, field).select(F.lit(field).alias("field"), F.col(field).alias("value"), "position")
+        for field in ("market", "shipping_mode")
+    ]
+    return parts[0].unionByName(parts[1])
+
+
 def default_markets(view: DataFrame, count: int = 3) -> DataFrame:
     """The first ``count`` markets in order_item_id order: the dashboard's default selection."""
     firsts = view.groupBy("market").agg(F.min("order_item_id").alias("_first"))

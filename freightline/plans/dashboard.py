@@ -1,9 +1,11 @@
 """The delivery dashboard: a cached delivery view and the figures computed from it.
 
-The view (completed facts joined to their location) is written once to the shared folder and
-reused by every filter change until it is older than the time-to-live; then it is rebuilt from
-the tables. Queries outside the dashboard never see this copy, as they would see Spark's own
-cache. Each figure is a small aggregate over the view.
+The view (completed facts joined to their location) is held in the executors' memory and reused by
+every filter change until it is older than the time-to-live; then it is released and rebuilt
+from the tables. What is held is a copy of its own, written to the shared folder: Spark would let
+any query over the same tables use a cached view of them, and so see old rows. Parts of the copy that
+memory has no room for, or that go with an executor, are read from the folder again. Each figure is
+a small aggregate over the view.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ import time
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 from freightline.operators import metrics, views
@@ -24,7 +27,7 @@ log = logging.getLogger(__name__)
 
 
 class CachedView:
-    """A stored DataFrame rebuilt by ``build`` once it is ``ttl`` seconds old."""
+    """A DataFrame in memory, rebuilt by ``build`` once it is ``ttl`` seconds old."""
 
     def __init__(self, build: Callable[[], DataFrame], ttl: float = VIEW_TTL_SECONDS, clock=time.monotonic):
         self._build = build
@@ -37,11 +40,18 @@ class CachedView:
     def get(self) -> DataFrame:
         now = self._clock()
         if self._df is None or now - self._built_at >= self.ttl:
-            self._df = stage(self._build(), "delivery-view")
+            self.release()
+            self._df = stage(self._build(), "delivery-view").persist(StorageLevel.MEMORY_ONLY)
             self._built_at = now
             self.builds += 1
         return self._df
 
+    def release(self) -> None:
+        """Free the memory; the next call of ``get`` builds the view anew."""
+        if self._df is not None:
+            self._df.unpersist()
+            self._df = None
+
 
 @dataclass
 class DeliveryReport:
@@ -78,14 +88,6 @@ class DeliveryDashboard:
         """The view for ``markets`` (default: the first three markets seen) and ``mode``."""
         return views.filter_shipping_mode(views.select_markets(self.view.get(), markets), mode)
 
-    def filter_options(self) -> DataFrame:
-        view = self.view.get()
-        market = views.first_seen_values(view, "market").selectExpr("'market' AS field", "market AS value", "position")
-        mode = views.first_seen_values(view, "shipping_mode").selectExpr(
-            "'shipping_mode' AS field", "shipping_mode AS value", "position"
-        )
-        return market.unionByName(mode)
-
     def report(self, markets: Iterable[str | None] | None = None, mode: str | None = views.ALL_MODES) -> DeliveryReport:
         rows = self.filtered(markets, mode)
         per_mode = metrics.mode_days(rows)

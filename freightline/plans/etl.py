@@ -86,7 +86,12 @@ def load_landing(lines: DataFrame, warehouse: Warehouse, fmt: str = RAW_DATETIME
     every key (repeats in the load, keys already stored) before the first write, then write
     customers, products, locations and facts, and report facts without a dimension row.
     """
-    lines = stage(distinct_lines(lines), "landing-lines")
+    return _load(distinct_lines(lines), warehouse, fmt)
+
+
+def _load(lines: DataFrame, warehouse: Warehouse, fmt: str) -> DataFrame:
+    """Load lines of which none may be left out: an item that repeats fails the load."""
+    lines = stage(lines, "landing-lines")
     log.info("extracted %d order lines", lines.count())
     warehouse.create_tables()
 
@@ -261,9 +266,10 @@ def upsert_landings(
 def load_csv(spark, csv_path: str, warehouse: Warehouse, fmt: str = RAW_DATETIME_FORMAT) -> DataFrame:
     """Load a whole CSV export into the empty ``warehouse``; returns its fact rows.
 
-    An item that repeats, a missing column or two headers of one name fail before any write.
+    An item that repeats, be it on two equal lines, a missing column or two headers of one name fail
+    before any write.
     """
-    return load_landing(read_order_lines_csv(spark, csv_path), warehouse, fmt)
+    return _load(read_order_lines_csv(spark, csv_path), warehouse, fmt)
 
 
 def csv_to_warehouse(spark, csv_path: str, stored: Warehouse, target: Warehouse, fmt: str = RAW_DATETIME_FORMAT) -> DataFrame:

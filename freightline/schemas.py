@@ -98,6 +98,15 @@ FACT_ORDERS = T.StructType(
     ]
 )
 
+# What the sender says each landing file held.
+LANDING_MANIFEST = T.StructType(
+    [
+        T.StructField("source_file", T.StringType()),
+        T.StructField("expected_lines", T.LongType()),
+        T.StructField("checksum", T.LongType()),
+    ]
+)
+
 # Warehouse tables in the order they are created and loaded: dimensions first, then facts.
 STAR_TABLES: dict[str, T.StructType] = {
     "dim_customers": DIM_CUSTOMERS,
@@ -106,7 +115,11 @@ STAR_TABLES: dict[str, T.StructType] = {
     "fact_orders": FACT_ORDERS,
 }
 
-TABLE_SCHEMAS: dict[str, T.StructType] = {"order_lines": ORDER_LINES, **STAR_TABLES}
+TABLE_SCHEMAS: dict[str, T.StructType] = {
+    "order_lines": ORDER_LINES,
+    "landing_manifest": LANDING_MANIFEST,
+    **STAR_TABLES,
+}
 
 # File order of raw lines: a landing (loaded_at, source_file), then the line inside its file.
 LINE_ORDER = ("loaded_at", "source_file", "line_no")

@@ -48,28 +48,31 @@ def build_session(
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder named by ``spark.checkpoint.dir``.
+    """The cluster-wide folder that jobs cut lineage in and keep output and streaming state below.
 
-    Jobs cut lineage and keep their output and streaming state below it. On a local session
-    with no setting, a fresh local folder is created and registered; a cluster session without
-    the setting is an error, because a machine-local folder is not visible to executors.
+    It is the one that ``spark.checkpoint.dir`` names, or else the one given to
+    ``SparkContext.setCheckpointDir``. A local session with neither gets a fresh local folder; for a
+    cluster session that is an error, because executors cannot see a folder of one machine.
     """
+    context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        if not spark.sparkContext.master.startswith("local"):
+    if context.getCheckpointDir() is None:
+        if not configured and not context.master.startswith("local"):
             raise RuntimeError(
-                "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
+                "spark.checkpoint.dir is not set; name a folder that every executor can reach when building the session"
             )
-        configured = tempfile.mkdtemp(prefix="freightline-")
-        spark.conf.set("spark.checkpoint.dir", configured)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(configured)
-    return configured.rstrip("/")
+        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="freightline-"))
+    return (configured or context.getCheckpointDir()).rstrip("/")
+
+
+def new_folder(parent: str, purpose: str) -> str:
+    """A path below ``parent`` that nothing has used yet."""
+    return f"{parent}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, uniquely named folder below the shared folder for one run of one job."""
-    return f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+    return new_folder(shared_dir(spark), purpose)
 
 
 def stage(df: DataFrame, purpose: str) -> DataFrame:
@@ -84,16 +87,20 @@ def stage(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def write_concurrently(write, tables) -> None:
-    """Run ``write(name, rows)`` for independent tables as concurrent Spark jobs.
+def run_concurrently(function, *arguments) -> list:
+    """``map(function, *arguments)`` with the Spark jobs of all calls side by side.
 
-    Spark schedules jobs submitted from separate threads side by side, so small writes
-    overlap instead of waiting for each other; the first failure is raised after all finish.
+    Spark schedules jobs submitted from separate threads together, so small ones overlap instead of
+    waiting for each other; the first failure is raised after all have finished.
     """
-    tables = list(tables)
-    if not tables:
-        return
-    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
-        futures = [pool.submit(write, name, rows) for name, rows in tables]
-    for future in futures:
-        future.result()
+    calls = list(zip(*arguments))
+    if not calls:
+        return []
+    with ThreadPoolExecutor(max_workers=len(calls)) as pool:
+        futures = [pool.submit(function, *call) for call in calls]
+    return [future.result() for future in futures]
+
+
+def write_concurrently(write, tables) -> None:
+    """Run ``write(name, rows)`` for independent tables as concurrent Spark jobs."""
+    run_concurrently(write, *zip(*tables))

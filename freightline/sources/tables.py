@@ -30,6 +30,10 @@ def order_lines(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "order_lines")
 
 
+def landing_manifest(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "landing_manifest")
+
+
 def fact_orders(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "fact_orders")
 

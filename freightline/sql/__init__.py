@@ -62,6 +62,11 @@ JOB_SQL = {
     "etl_incremental_upsert": "merged_fact_table.sql",
     "warehouse_append": "first_landing_append_counts.sql",
     "csv_export": "exported_table_sizes.sql",
+    "customer_history": "customer_attribute_periods.sql",
+    "repeat_customers": "orders_per_customer.sql",
+    "retention_report": "customers_returning_by_month.sql",
+    "region_lateness_trend": "region_late_share_by_month.sql",
+    "delivery_cube": "delivery_sums.sql",
 }
 
 # Jobs that return some columns of another job's single-row result.

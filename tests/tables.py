@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ("order_lines", "fact_orders", "dim_customers", "dim_products", "dim_location")
+TABLES = ("order_lines", "fact_orders", "dim_customers", "dim_products", "dim_location", "landing_manifest")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
