@@ -7,6 +7,7 @@ header name, in any order; extra columns are ignored and a missing one is an err
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Iterable, Sequence
 from functools import reduce
 from urllib.parse import unquote
@@ -22,16 +23,20 @@ from freightline.schemas import ORDER_LINES
 INSTANT_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
+# Spaces and hyphens separate the words of a header as '_' does; parentheses are dropped.
+_SEPARATORS = str.maketrans(" -", "__", "()")
+
+
 class HeaderError(ValueError):
     """Headers are missing, or two of them clean to the same name."""
 
 
 def clean_header(name: str) -> str:
-    """Trim outer white space, turn each space and hyphen into '_', drop parentheses, lower-case.
+    """The column name that a header stands for: 'Order Id (DateOrders)' gives 'order_id_dateorders'.
 
-    Runs of '_' are kept ('A - B' gives 'a___b'); other characters are left alone.
+    Outer white space goes, and so do parentheses. Runs of '_' are kept ('A - B' gives 'a___b').
     """
-    return name.strip().replace(" ", "_").replace("-", "_").replace("(", "").replace(")", "").lower()
+    return name.strip().translate(_SEPARATORS).lower()
 
 
 def header_mapping(raw_names: Sequence[str]) -> list[tuple[int, str, str]]:
@@ -68,28 +73,23 @@ def _reader(spark: SparkSession, encoding: str, multi_line: bool):
     )
 
 
-def files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
-    """The CSV files at ``path``, those with the same header line together.
+def headers(spark: SparkSession, path: str, encoding: str = "ISO-8859-1") -> list[tuple[list[str], list[str]]]:
+    """The headers at ``path``, each as its cells as written and the paths of the files that have it.
 
-    The names of the files come to the driver, as they do whenever Spark lists a folder.
+    The first line of every file is found in a scan of their text, without parsing the rest. The names
+    of the files come to the driver, as they do whenever Spark lists a folder.
     """
     lines = spark.read.text(path).select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
-        "value",
+        F.decode(F.col("value").cast("binary"), encoding).alias("value"),
         F.monotonically_increasing_id().alias("place"),
     )
-    headers = lines.where("block = 0").groupBy("file").agg(F.min_by("value", "place").alias("header"))
-    files: dict[str, list[str]] = {}
-    for row in headers.orderBy("file").collect():
-        files.setdefault(row["header"], []).append(unquote(row["file"]))
-    return list(files.values())
-
-
-def raw_header(spark: SparkSession, files: Sequence[str], encoding: str = "ISO-8859-1") -> list[str]:
-    """The header cells as written. Spark's own column names would hide that two are equal."""
-    reader = _reader(spark, encoding, False).option("header", "false")
-    return [cell or "" for cell in reader.csv(files[0]).first()]
+    first = lines.where("block = 0").groupBy("file").agg(F.min_by("value", "place").alias("header"))
+    found = first.groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files"))
+    rows = [(next(csv.reader([row["header"]]), []), list(map(unquote, row["files"]))) for row in found.orderBy("files").collect()]
+    # Spark lists one folder faster than its files one by one.
+    return [(cells, [path]) for cells, _ in rows] if len(rows) == 1 else rows
 
 
 def csv_header_table(spark: SparkSession, path: str, encoding: str = "ISO-8859-1") -> DataFrame:
@@ -97,7 +97,7 @@ def csv_header_table(spark: SparkSession, path: str, encoding: str = "ISO-8859-1
 
     Fails if two headers clean to one name. Of files with different headers the first counts.
     """
-    return header_table(spark, raw_header(spark, files_by_header(spark, path)[0], encoding))
+    return header_table(spark, headers(spark, path, encoding)[0][0])
 
 
 def _typed(text: Column, data_type: T.DataType) -> Column:
@@ -115,16 +115,15 @@ def _typed(text: Column, data_type: T.DataType) -> Column:
 def bind_by_name(
     raw: DataFrame, schema: T.StructType = ORDER_LINES, null_tokens: Iterable[str] = NULL_TOKENS
 ) -> DataFrame:
-    """Select the schema's columns from an all-text frame by cleaned name, typed.
+    """Select the schema's columns, typed, from an all-text frame with cleaned names.
 
     An empty field or a missing-value token becomes null; other text keeps its spaces and case.
     """
-    cleaned = normalize_columns(raw)
-    missing = [f.name for f in schema.fields if f.name not in cleaned.columns]
+    missing = [f.name for f in schema.fields if f.name not in raw.columns]
     if missing:
         raise HeaderError(f"required columns missing from the file: {', '.join(missing)}")
     tokens = list(null_tokens)
-    return cleaned.select(*[_typed(null_if_token(f.name, tokens), f.dataType).alias(f.name) for f in schema.fields])
+    return raw.select(*[_typed(null_if_token(f.name, tokens), f.dataType).alias(f.name) for f in schema.fields])
 
 
 def read_order_lines_csv(
@@ -143,9 +142,10 @@ def read_order_lines_csv(
     hold no line breaks, to let Spark split them.
     """
     parts = []
-    for files in files_by_header(spark, path):
-        header_mapping(raw_header(spark, files, encoding))
-        parts.append(bind_by_name(_reader(spark, encoding, multi_line).csv(files), schema))
+    for cells, files in headers(spark, path, encoding):
+        # Named by the header that is known already, so Spark need not open the files to name columns.
+        text = T.StructType([T.StructField(clean, T.StringType()) for _, _, clean in header_mapping(cells)])
+        parts.append(bind_by_name(_reader(spark, encoding, multi_line).schema(text).csv(files), schema))
     if not parts:
         raise HeaderError(f"no file with a header at {path}")
     return reduce(DataFrame.unionByName, parts)
