@@ -100,7 +100,7 @@ class _Searcher:
         """For each document the greatest impact among the terms of each cell."""
         cells, sketches = self.cells, np.zeros((len(documents), CELLS), np.float32)
         for sketch, terms, factor in zip(sketches, documents, factors):
-            for term in terms.keys() - cells.keys():
+            for term in set(terms).difference(cells):
                 cells[term] = crc32(term) % CELLS
             at = np.fromiter(map(cells.__getitem__, terms), np.int64, len(terms))
             np.maximum.at(sketch, at, impact(np.fromiter(terms.values(), np.int64, len(terms)), factor).astype(np.float32))
