@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import mmap
 import re
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
@@ -144,7 +145,7 @@ class _Encoder:
         new = list(words.difference(self.known))
         texts = list(map(spelled, new))
         for word, text, ids in zip(new, texts, self.lexicon.find([text.encode() for text in texts])):
-            self.known[word] = np.array(self.vocabulary.merge(text), "<u4").tobytes() if ids is None else ids
+            self.known[word] = array("I", self.vocabulary.merge(text)).tobytes() if ids is None else ids
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as packed little-endian unsigned 32-bit integers."""
