@@ -31,10 +31,10 @@ from freightline.session import new_run_dir, stage
 # Words in the lexicon, and the longest that enter it, in characters.
 MOST_WORDS = 1 << 17
 LONGEST_WORD = 40
-# Distinct words that a task holds at once while counting or encoding; it starts afresh beyond that.
-KNOWN_WORDS = 500_000
+# Distinct words that a task holds at once while counting; it starts afresh beyond that.
+KNOWN_WORDS = 300_000
 # Characters of text that are encoded together.
-PART_CHARS = 4_000_000
+PART_CHARS = 2_000_000
 
 
 class Vocabulary:
@@ -138,26 +138,32 @@ class _Encoder:
         self._split = re.compile(f"({names})").split if names else lambda text: [text]
         self.known: dict[str, bytes] = {}
 
-    def learn(self, words: set[str]) -> None:
-        """Remember the ids of words: those in the lexicon, and what the others merge to."""
-        if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
+    def learn(self, words: set[str]) -> list[str]:
+        """Note the ids of words: those in the lexicon, and what the others merge to. Returns the others."""
+        merged = []
         new = list(words.difference(self.known))
         texts = list(map(spelled, new))
         for word, text, ids in zip(new, texts, self.lexicon.find([text.encode() for text in texts])):
-            self.known[word] = array("I", self.vocabulary.merge(text)).tobytes() if ids is None else ids
+            if ids is None:
+                merged.append(word)
+                ids = array("I", self.vocabulary.merge(text)).tobytes()
+            self.known[word] = ids
+        return merged
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as packed little-endian unsigned 32-bit integers."""
         special = self.vocabulary.special
         # A special token is no part of a word: the texts on either side are encoded by themselves.
         parts = [[part if part in special else words_of(part) for part in self._split(text)] for text in texts]
-        self.learn({word for own in parts for part in own if isinstance(part, list) for word in part})
+        merged = self.learn({word for own in parts for part in own if isinstance(part, list) for word in part})
         ids = self.known.__getitem__
-        return [
+        encoded = [
             b"".join(b"".join(map(ids, part)) if isinstance(part, list) else special[part] for part in own)
             for own in parts
         ]
+        for word in merged:  # rare words seldom return, and only the lexicon's are of a bounded number
+            del self.known[word]
+        return encoded
 
 
 @lru_cache(maxsize=1)
