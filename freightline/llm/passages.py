@@ -6,6 +6,10 @@ that has it, so a passage in many documents costs as many matches as it has copi
 of two documents are chained in the order that both have them, against a cost for gaps, and each
 chain is aligned word by word, across changes and beyond its ends, to find how far the passage
 reaches.
+
+The seeds of a passage may each stand in earlier documents that lack the rest of it. So where a
+text is full of matched seeds but no passage covers them, its runs of as many words as a passage
+needs are matched as wholes, again with the first document that has them.
 """
 
 from __future__ import annotations
@@ -13,10 +17,12 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from freightline.llm.shingles import WordHasher, runs
@@ -26,7 +32,7 @@ SEED_WORDS = 8
 NEIGHBOURING_SEEDS = 16
 # What a matched seed adds to a chain, and what each word between two of them takes away.
 SEED_GAIN, GAP_COST = 16.0, 0.5
-# Matches further apart than this belong to different passages.
+# Matches further apart than this, on the average of both texts, belong to different passages.
 MOST_GAP = 64
 # What an unequal word takes away in an alignment, where an equal one adds 1.
 MISMATCH_COST = 4
@@ -43,26 +49,49 @@ def seeds(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return hashes[places], places
 
 
+class GreatestBelow:
+    """A Fenwick tree that finds the greatest value among all places below a given one."""
+
+    def __init__(self, n_places: int):
+        self.greatest = [(float("-inf"), -1)] * (n_places + 1)
+
+    def add(self, place: int, value: float, name: int) -> None:
+        place += 1
+        while place < len(self.greatest):
+            self.greatest[place] = max(self.greatest[place], (value, name))
+            place += place & -place
+
+    def below(self, place: int) -> tuple[float, int]:
+        """The greatest value and its name; minus infinity and -1 if there is none."""
+        found = self.greatest[0]
+        while place:
+            found = max(found, self.greatest[place])
+            place &= place - 1
+        return found
+
+
 def chains(a: list[int], b: list[int]) -> list[list[int]]:
     """Chains of matches (place ``a[i]`` in one text, ``b[i]`` in the other), as lists of indices.
 
-    Places rise in both texts along a chain. Each match follows the best of those at most
-    ``MOST_GAP`` words before it in both texts, if that gains more than the gap costs.
+    Places rise in both texts along a chain. Each match follows the one that brings it most: what
+    that one's chain has gained, less the cost of the gap. A chain brings at most what a gap
+    of ``MOST_GAP`` costs, so a long chain reaches no further than a short one.
     """
-    score, before = [0.0] * len(a), [-1] * len(a)
-    order = sorted(range(len(a)), key=lambda i: (a[i], -b[i]))
-    near = 0
-    for at, i in enumerate(order):
-        while a[i] - a[order[near]] > MOST_GAP:
-            near += 1
-        for j in order[near:at]:
-            if a[j] < a[i] and 0 < b[i] - b[j] <= MOST_GAP:
-                reached = score[j] - GAP_COST * (a[i] - a[j] + b[i] - b[j]) / 2
-                if reached > score[i]:
-                    score[i], before[i] = reached, j
-        score[i] += SEED_GAIN
+    ranks = {place: rank for rank, place in enumerate(sorted(set(b)))}
+    tree = GreatestBelow(len(ranks))
+    total, before = [0.0] * len(a), [-1] * len(a)
+    for i in sorted(range(len(a)), key=lambda i: (a[i], -b[i])):
+        # Half the sum of both places, so that a difference is the mean gap.
+        cost = GAP_COST * (a[i] + b[i]) / 2
+        value, j = tree.below(ranks[b[i]])
+        brought = max(0.0, value - cost)
+        if brought:
+            before[i] = j
+            total[i] = total[j] - GAP_COST * (a[i] - a[j] + b[i] - b[j]) / 2
+        total[i] += SEED_GAIN
+        tree.add(ranks[b[i]], min(brought + SEED_GAIN, GAP_COST * MOST_GAP) + cost, i)
     found, used = [], set()
-    for i in sorted(order, key=lambda i: -score[i]):
+    for i in sorted(range(len(a)), key=lambda i: -total[i]):
         chain = []
         while i >= 0 and i not in used:
             used.add(i)
@@ -116,6 +145,22 @@ def _reach(texts: tuple[np.ndarray, np.ndarray]) -> tuple[int, int]:
     return reach, int(equal[:reach].sum())
 
 
+def stretches(places: np.ndarray, least_words: int) -> list[tuple[int, int]]:
+    """Where a text may hold a passage whose seeds are all at ``places`` (rising): begins and ends.
+
+    In a passage no two neighbouring seeds are further apart than ``NEIGHBOURING_SEEDS``, and the
+    first and the last are nearer than that to its ends.
+    """
+    edges = np.flatnonzero(np.diff(places) > NEIGHBOURING_SEEDS) + 1
+    found = []
+    for part in np.split(places, edges):
+        begin = max(0, int(part[0]) - NEIGHBOURING_SEEDS + 1)
+        end = int(part[-1]) + SEED_WORDS + NEIGHBOURING_SEEDS - 1
+        if len(part) > 1 and end - begin >= least_words:
+            found.append((begin, end))
+    return found
+
+
 def repeated_passages(
     docs: DataFrame,
     least_words: int = 50,
@@ -131,9 +176,40 @@ def repeated_passages(
     ``least_equal`` of the longer side are equal. Words lie between ASCII white space and A-Z count
     as a-z. Keys are whole numbers. Rows that repeat a key are one document; null keys and null or
     short texts have no passages. Other columns are ignored.
+
+    Every run of ``least_words`` words that an earlier document has lies in a passage of the result,
+    given that ``least_words`` is 39 or more. Passages with changes are found by their seeds.
     """
-    key_type = docs.schema[key].dataType.simpleString()
     docs = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).where("key IS NOT NULL AND text IS NOT NULL")
+    chained = stage(_chained(docs, least_words), "passage-chains")
+    by_seeds = stage(_aligned(chained.where("source IS NOT NULL"), docs, least_words, least_equal), "seed-passages")
+    by_runs = _aligned(
+        stage(_equal_runs(chained.where("source IS NULL"), by_seeds, docs, least_words), "run-matches"),
+        docs,
+        least_words,
+        least_equal,
+    )
+    return (
+        by_seeds.union(by_runs)
+        .distinct()
+        .select(
+            F.col("key").alias(key),
+            "start",
+            "n_words",
+            F.col("source").alias("source_id"),
+            "source_start",
+            "source_words",
+            "equal_words",
+        )
+    )
+
+
+def _chained(docs: DataFrame, least_words: int) -> DataFrame:
+    """The chains of each document, ``(key, source, a, b)`` with the places of their matches.
+
+    A further row without a source gives the begins and ends of the document's ``stretches``.
+    """
+    key_type = docs.schema["key"].dataType.simpleString()
 
     def find_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
@@ -154,29 +230,47 @@ def repeated_passages(
         .drop("last")
     )
     # Written, so that the join deals out the seeds anew and can split one that is everywhere.
-    matches = found.join(stage(first, "first-seeds"), "seed").where("key <> source")
+    matches = found.join(stage(first, "first-seeds"), "seed").drop("seed")
+    # A seed that its first document repeats is matched there too, but leads to no passage.
+    matches = matches.where("key <> source OR at <> source_at")
 
     def chain(table: pa.Table) -> pa.Table:
         # Rows that repeat a key and its text repeat the matches.
-        a, b = zip(*sorted(set(zip(table["at"].to_pylist(), table["source_at"].to_pylist()))))
-        # Two seeds lie in any passage long enough to count. In a run of one word they are equal
-        # and meet a single place of the source, so the first of them stands for the run.
-        long_enough = [c for c in chains(a, b) if len(c) > 1] + [[i] for i in first_of_repeated(a, b)]
+        key = table["key"][0].as_py()
+        matched = sorted(set(zip(*(table[c].to_pylist() for c in ("source", "at", "source_at")))))
+        places = np.unique(table["at"])
+        close = np.diff(places) <= NEIGHBOURING_SEEDS
+        accompanied = set(places[np.r_[close, False] | np.r_[False, close]].tolist())
+        rows = []
+        for source, of_source in groupby(matched, key=itemgetter(0)):
+            if source == key:
+                continue
+            _, a, b = zip(*of_source)
+            # Two seeds lie in any passage long enough to count, if not both of this source. In a
+            # run of one word they are equal and meet a single place of the source, so the
+            # first of them stands for the run.
+            long_enough = [c for c in chains(a, b) if len(c) > 1 or a[c[0]] in accompanied]
+            long_enough += [[i] for i in first_of_repeated(a, b)]
+            rows += ((source, [a[i] for i in c], [b[i] for i in c]) for c in long_enough)
+        if whole := stretches(places, least_words):
+            rows.append((None, *map(list, zip(*whole))))
+        sources, a, b = zip(*rows) if rows else ((), (), ())
         columns = {
-            "key": table["key"].combine_chunks()[:1].take(pa.array([0] * len(long_enough), pa.int64())),
-            "source": table["source"].combine_chunks()[:1].take(pa.array([0] * len(long_enough), pa.int64())),
-            "a": pa.array([[a[i] for i in c] for c in long_enough], pa.list_(pa.int32())),
-            "b": pa.array([[b[i] for i in c] for c in long_enough], pa.list_(pa.int32())),
+            "key": table["key"].combine_chunks()[:1].take(pa.array([0] * len(rows), pa.int64())),
+            "source": pa.array(sources, table["source"].type),
+            "a": pa.array(a, pa.list_(pa.int32())),
+            "b": pa.array(b, pa.list_(pa.int32())),
         }
         return pa.table(columns)
 
-    chained = matches.groupBy("key", "source").applyInArrow(
-        chain, f"key {key_type}, source {key_type}, a array<int>, b array<int>"
-    )
-    both = (
-        stage(chained, "passage-chains")
-        .join(docs, "key")
-        .join(docs.select(F.col("key").alias("source"), F.col("text").alias("source_text")), "source")
+    return matches.groupBy("key").applyInArrow(chain, f"key {key_type}, source {key_type}, a array<int>, b array<int>")
+
+
+def _aligned(chained: DataFrame, docs: DataFrame, least_words: int, least_equal: float) -> DataFrame:
+    """The passages that chains of matches lead to."""
+    key_type = docs.schema["key"].dataType.simpleString()
+    both = chained.join(docs, "key").join(
+        docs.select(F.col("key").alias("source"), F.col("text").alias("source_text")), "source"
     )
     numbers = ["start", "n_words", "source_start", "source_words", "equal_words"]
 
@@ -199,16 +293,75 @@ def repeated_passages(
             yield pa.RecordBatch.from_arrays([*keys, *values], ["key", "source", *numbers])
 
     schema = f"key {key_type}, source {key_type}, " + ", ".join(f"{name} bigint" for name in numbers)
+    return both.mapInArrow(align, schema).distinct()
+
+
+def open_runs(begins: list[int], ends: list[int], passages: list, least_words: int) -> list[tuple[int, int, bool]]:
+    """Where runs of ``least_words`` words begin that lie in the stretches but in no passage.
+
+    Gives ranges of places, and whether a source is sought for these runs. Runs in a passage with
+    changes have one already, but another document may have just these runs, so they are still
+    there to be found.
+    """
+    state = np.zeros(max(ends), np.int8)
+    for begin, end in zip(begins, ends):
+        state[begin : end - least_words + 1] = 2
+    for passage in passages or ():
+        covered = state[passage["start"] : max(0, passage["end"] - least_words + 1)]
+        np.minimum(covered, 0 if passage["exact"] else 1, out=covered)
+    edges = np.flatnonzero(np.diff(state, prepend=0, append=0)).tolist()
+    return [(begin, end, bool(state[begin] == 2)) for begin, end in zip(edges, edges[1:]) if state[begin]]
+
+
+def _equal_runs(whole: DataFrame, passages: DataFrame, docs: DataFrame, least_words: int) -> DataFrame:
+    """Matches of the ``open_runs`` of each document with the first that has them, given like chains.
+
+    Runs that follow each other in both documents give one match.
+    """
+    key_type = docs.schema["key"].dataType.simpleString()
+    known = passages.groupBy("key").agg(
+        F.collect_set(
+            F.struct("start", F.expr("start + n_words AS end"), F.expr("equal_words = n_words AS exact"))
+        ).alias("passages")
+    )
+
+    def find_open(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = (batch[c].to_pylist() for c in ("a", "b", "passages"))
+            found = [open_runs(*row, least_words) for row in zip(*columns)]
+            ranges = pa.array([[list(map(int, r)) for r in of_text] for of_text in found], pa.list_(pa.list_(pa.int32())))
+            yield pa.RecordBatch.from_arrays([batch["key"], ranges], ["key", "ranges"]).filter(pa.array(map(bool, found), pa.bool_()))
+
+    def hash_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = WordHasher()
+        for batch in batches:
+            for at, ranges in enumerate(batch["ranges"].to_pylist()):
+                hashes = runs(hasher.words(batch["text"][at].as_py()), least_words)
+                for begin, end, sought in ranges:
+                    part = hashes[begin:end]
+                    keys = batch["key"].take(pa.array([at] * len(part), pa.int64()))
+                    places = pa.array(np.arange(begin, begin + len(part), dtype=np.int32))
+                    columns = [keys, pa.array(part.view(np.int64)), places, pa.array([bool(sought)] * len(part), pa.bool_())]
+                    yield pa.RecordBatch.from_arrays(columns, ["key", "run", "at", "sought"])
+
+    ranges = stage(
+        whole.join(known, "key", "left").mapInArrow(find_open, f"key {key_type}, ranges array<array<int>>"), "open-runs"
+    )
+    found = stage(
+        ranges.join(docs, "key").mapInArrow(hash_runs, f"key {key_type}, run bigint, at int, sought boolean"), "run-hashes"
+    )
+    first = (
+        found.groupBy("run")
+        .agg(F.min(F.struct("key", "at")).alias("first"), F.max(F.when(F.col("sought"), F.col("key"))).alias("last"))
+        .where("first.key < last")
+        .select("run", F.col("first.key").alias("source"), F.col("first.at").alias("source_at"))
+    )
+    in_a_row = Window.partitionBy("key", "source", F.expr("at - source_at")).orderBy("at")
     return (
-        both.mapInArrow(align, schema)
-        .distinct()
-        .select(
-            F.col("key").alias(key),
-            "start",
-            "n_words",
-            F.col("source").alias("source_id"),
-            "source_start",
-            "source_words",
-            "equal_words",
-        )
+        found.where("sought")
+        .join(stage(first, "first-runs"), "run")
+        .where("source < key")
+        .withColumn("previous", F.lag("at").over(in_a_row))
+        .where("previous IS NULL OR at - previous > 1")
+        .select("key", "source", F.array("at").alias("a"), F.array("source_at").alias("b"))
     )

@@ -89,6 +89,56 @@ def test_a_second_passage_of_the_same_source_is_found(spark):
     ]
 
 
+def test_a_passage_is_found_though_its_parts_stand_in_earlier_texts(spark):
+    rows = []
+    for n in range(20):
+        passage = prose(200 + n, 60).split()
+        parts = [passage[:30], passage[30:]] if n % 2 else [passage[:42], passage[18:]]
+        texts = [*map(" ".join, parts), *[f"{prose(400 + n, 30)} {' '.join(passage)} {prose(500 + n, n)}"] * 2]
+        rows += ((100 * place + n, f"{text} {prose(600 + 100 * place + n, 50)}") for place, text in enumerate(texts))
+    found = passages.repeated_passages(documents(spark, rows)).collect()
+    ends = {(r.doc_id, r.source_id) for r in found if r.start <= 30 and r.start + r.n_words >= 90}
+    assert ends >= {(300 + n, 200 + n) for n in range(20)}
+
+
+def test_every_equal_run_lies_in_a_passage(spark):
+    # Texts cut together from few sentences, so that seeds lead to many places.
+    source = random.Random(3)
+    for sizes in ((3, 40), (20, 60)):
+        parts = [prose(700 + n, source.randint(*sizes)).split() for n in range(12)]
+        texts = [sum(source.choices(parts, k=source.randint(1, 7)), prose(800 + n, 5).split()) for n in range(120)]
+        found = passages.repeated_passages(documents(spark, [(n, " ".join(text)) for n, text in enumerate(texts)]))
+        lie = {}
+        for row in found.collect():
+            lie.setdefault(row.doc_id, []).append((row.start, row.start + row.n_words))
+        seen = set()
+        for n, text in enumerate(texts):
+            runs = [tuple(text[at : at + 50]) for at in range(len(text) - 49)]
+            lost = [at for at, run in enumerate(runs) if run in seen and not any(a <= at and at + 50 <= b for a, b in lie.get(n, ()))]
+            assert not lost, (n, lost)
+            seen.update(runs)
+
+
+def test_chains_gain_as_much_as_by_brute_force():
+    source = random.Random(5)
+    for _ in range(200):
+        n = source.randint(1, 30)
+        a, b = ([source.randrange(200) for _ in range(n)] for _ in "ab")
+        carried = {}
+        for i in sorted(range(n), key=lambda i: (a[i], -b[i])):
+            most = passages.GAP_COST * passages.MOST_GAP
+            before = [j for j in carried if a[j] < a[i] and b[j] < b[i]]
+            gains = {j: min(carried[j], most) - passages.GAP_COST * (a[i] - a[j] + b[i] - b[j]) / 2 for j in before}
+            carried[i] = passages.SEED_GAIN + max([0.0, *gains.values()])
+        found = passages.chains(a, b)
+        assert sorted(i for chain in found for i in chain) == list(range(n))
+        for chain in found:
+            for j, i in zip(chain, chain[1:]):
+                cost = passages.GAP_COST * (a[i] - a[j] + b[i] - b[j]) / 2
+                assert a[j] < a[i] and b[j] < b[i]
+                assert passages.SEED_GAIN + min(carried[j], most) - cost == carried[i] > passages.SEED_GAIN
+
+
 def test_repeated_lines_by_brute_force(spark):
     line = "ten plain words that stand in one line of text"
     rows = [
