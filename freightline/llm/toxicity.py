@@ -31,10 +31,10 @@ from pyspark.sql import types as T
 from freightline.session import stage
 
 MOST_EXAMPLES = 10_000
-MOST_TERMS = 2_000
-# A telling term is this many times more frequent in toxic examples, and its log-likelihood ratio
-# with the label is one that chance gives once in some ten million terms.
-LEAST_RATIO, LEAST_ASSOCIATION = 8, 30.0
+MOST_TERMS = 4_000
+# A telling term is more frequent in toxic examples, and its log-likelihood ratio
+# with the label is one that chance gives once in some hundred thousand terms.
+LEAST_RATIO, LEAST_ASSOCIATION = 1, 20.0
 BEGINNINGS = range(3, 8)
 # Occurrences in a text from which a term gives a further term.
 REPETITIONS = (1, 2, 4)
@@ -245,7 +245,7 @@ def score(
 
     ``labels`` gives the labels (0 or 1) to learn from by ``key``; nulls are left out, and of
     several for a key one is taken. Up to ``most_examples`` of these documents, chosen by a hash of
-    their keys, serve as examples, equal texts once. ``evidence`` has the keys of the nearest
+    their keys, serve as examples; of equal texts the one with the smallest key. ``evidence`` has the keys of the nearest
     three. A text without any telling term, such as a null or empty one, has no neighbours
     and gets the share of toxic examples among those without such terms. Every input row gives one
     row, and only the text decides its score.
@@ -259,7 +259,11 @@ def score(
         .limit(most_examples)
     )
     examples = stage(
-        texts.join(F.broadcast(sample), "key").dropDuplicates(["text"]), "toxicity-examples"
+        texts.join(F.broadcast(sample), "key")
+        .groupBy("text")
+        .agg(F.min(F.struct("key", "label")).alias("first"))
+        .select("first.*", "text"),
+        "toxicity-examples",
     )
     terms = telling_terms(examples)
     found = stage(with_terms(texts, terms), "toxicity-terms")
