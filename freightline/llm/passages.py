@@ -49,6 +49,15 @@ def seeds(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return hashes[places], places
 
 
+def marks(hashes: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A byte for the seed before and one for the seed after each, by their hash and distance."""
+    steps = np.diff(places).astype(np.uint8)
+    before, after = np.zeros(len(hashes), np.uint8), np.zeros(len(hashes), np.uint8)
+    before[1:] = (hashes[:-1] >> np.uint64(8)).astype(np.uint8) ^ steps
+    after[:-1] = (hashes[1:] >> np.uint64(8)).astype(np.uint8) ^ steps
+    return before.view(np.int8), after.view(np.int8)
+
+
 class GreatestBelow:
     """A Fenwick tree that finds the greatest value among all places below a given one."""
 
@@ -110,6 +119,16 @@ def first_of_repeated(a: list[int], b: list[int]) -> list[int]:
     return [i for place, i in least.items() if counts[place] > 1]
 
 
+def apart(matches: list[int], a: list[int], b: list[int], distance: int) -> list[int]:
+    """``matches`` without those in the midst of others that repeat the same place ``b``.
+
+    Of matches that follow each other within ``distance`` words, the first and the last stay.
+    """
+    order = sorted(matches, key=lambda i: (b[i], a[i]))
+    follows = [b[i] == b[j] and a[j] - a[i] < distance for i, j in zip(order, order[1:])]
+    return [i for i, before, after in zip(order, [False, *follows], [*follows, False]) if not (before and after)]
+
+
 def aligned(x: np.ndarray, y: np.ndarray, a: list[int], b: list[int]) -> list[tuple[int, int, int, int, int]]:
     """The passages of a chain: beginning and end in both texts, and how many words are equal.
 
@@ -177,20 +196,22 @@ def repeated_passages(
     as a-z. Keys are whole numbers. Rows that repeat a key are one document; null keys and null or
     short texts have no passages. Other columns are ignored.
 
-    Every run of ``least_words`` words that an earlier document has lies in a passage of the result,
-    given that ``least_words`` is 39 or more. Passages with changes are found by their seeds.
+    A run of ``least_words`` words that an earlier document has lies in a passage of the result, given
+    that ``least_words`` is 39 or more and that the text does not repeat itself again and again within
+    that length. Passages with changes are found by their seeds.
     """
     docs = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).where("key IS NOT NULL AND text IS NOT NULL")
     chained = stage(_chained(docs, least_words), "passage-chains")
-    by_seeds = stage(_aligned(chained.where("source IS NOT NULL"), docs, least_words, least_equal), "seed-passages")
-    by_runs = _aligned(
-        stage(_equal_runs(chained.where("source IS NULL"), by_seeds, docs, least_words), "run-matches"),
-        docs,
-        least_words,
-        least_equal,
+    by_seeds = stage(_aligned(chained.where("NOT single"), docs, least_words, least_equal), "seed-passages")
+    ranges = stage(_open_ranges(chained.where("source IS NULL"), by_seeds, least_words), "open-runs")
+    in_open_run = F.exists(
+        "ranges",
+        lambda r: (r[2] == 1) & (r[0] <= F.col("a")[0]) & (r[1] > F.col("a")[0] + SEED_WORDS - least_words),
     )
+    singles = chained.where("single").join(ranges, "key").where(in_open_run).select("key", "source", "a", "b")
+    more = stage(singles.union(_equal_runs(ranges, docs, least_words)), "further-matches")
     return (
-        by_seeds.union(by_runs)
+        by_seeds.union(_aligned(more, docs, least_words, least_equal))
         .distinct()
         .select(
             F.col("key").alias(key),
@@ -205,8 +226,10 @@ def repeated_passages(
 
 
 def _chained(docs: DataFrame, least_words: int) -> DataFrame:
-    """The chains of each document, ``(key, source, a, b)`` with the places of their matches.
+    """The chains of each document, ``(key, source, single, a, b)`` with the places of their matches.
 
+    ``single`` marks a match that is alone with its source, though the source has the seed before or
+    after it as well: that one was matched with another source.
     A further row without a source gives the begins and ends of the document's ``stretches``.
     """
     key_type = docs.schema["key"].dataType.simpleString()
@@ -215,55 +238,68 @@ def _chained(docs: DataFrame, least_words: int) -> DataFrame:
         hasher = WordHasher()
         for batch in batches:
             found = [seeds(hasher.words(text.as_py())) for text in batch["text"]]
+            found = [(hashes, places, *marks(hashes, places)) for hashes, places in found]
             for at in range(0, len(found), 1000):
                 part = found[at : at + 1000]
-                hashes, places = (np.concatenate(values) for values in zip(*part))
-                keys = batch["key"].slice(at, 1000).take(pa.array(np.repeat(np.arange(len(part)), [len(h) for h, _ in part])))
-                columns = [keys, pa.array(hashes.view(np.int64)), pa.array(places.astype(np.int32))]
-                yield pa.RecordBatch.from_arrays(columns, ["key", "seed", "at"])
+                hashes, places, before, after = (np.concatenate(values) for values in zip(*part))
+                keys = batch["key"].slice(at, 1000).take(pa.array(np.repeat(np.arange(len(part)), [len(h) for h, *_ in part])))
+                columns = [keys, pa.array(hashes.view(np.int64)), pa.array(places.astype(np.int32)), pa.array(before), pa.array(after)]
+                yield pa.RecordBatch.from_arrays(columns, ["key", "seed", "at", "before", "after"])
 
-    found = stage(docs.mapInArrow(find_seeds, f"key {key_type}, seed bigint, at int"), "passage-seeds")
+    schema = f"key {key_type}, seed bigint, at int, before tinyint, after tinyint"
+    found = stage(docs.mapInArrow(find_seeds, schema), "passage-seeds")
     first = (
         found.groupBy("seed")
-        .agg(F.min("key").alias("source"), F.max("key").alias("last"), F.min(F.struct("key", "at"))["at"].alias("source_at"))
-        .where("source < last")
-        .drop("last")
+        .agg(F.min(F.struct("key", "at", "before", "after")).alias("first"), F.max("key").alias("last"))
+        .where("first.key < last")
+        .selectExpr(
+            "seed",
+            "first.key AS source",
+            "first.at AS source_at",
+            "first.before AS source_before",
+            "first.after AS source_after",
+        )
     )
     # Written, so that the join deals out the seeds anew and can split one that is everywhere.
-    matches = found.join(stage(first, "first-seeds"), "seed").drop("seed")
-    # A seed that its first document repeats is matched there too, but leads to no passage.
-    matches = matches.where("key <> source OR at <> source_at")
+    matches = (
+        found.join(stage(first, "first-seeds"), "seed")
+        # A seed that its first document repeats is matched there too, but leads to no passage.
+        .where("key <> source OR at <> source_at")
+        .selectExpr("key", "at", "source", "source_at", "before = source_before OR after = source_after AS goes_on")
+    )
 
     def chain(table: pa.Table) -> pa.Table:
         # Rows that repeat a key and its text repeat the matches.
         key = table["key"][0].as_py()
-        matched = sorted(set(zip(*(table[c].to_pylist() for c in ("source", "at", "source_at")))))
+        matched = sorted(set(zip(*(table[c].to_pylist() for c in ("source", "at", "source_at", "goes_on")))))
         places = np.unique(table["at"])
-        close = np.diff(places) <= NEIGHBOURING_SEEDS
-        accompanied = set(places[np.r_[close, False] | np.r_[False, close]].tolist())
         rows = []
         for source, of_source in groupby(matched, key=itemgetter(0)):
             if source == key:
                 continue
-            _, a, b = zip(*of_source)
+            _, a, b, goes_on = zip(*of_source)
             # Two seeds lie in any passage long enough to count, if not both of this source. In a
             # run of one word they are equal and meet a single place of the source, so the
             # first of them stands for the run.
-            long_enough = [c for c in chains(a, b) if len(c) > 1 or a[c[0]] in accompanied]
-            long_enough += [[i] for i in first_of_repeated(a, b)]
-            rows += ((source, [a[i] for i in c], [b[i] for i in c]) for c in long_enough)
+            found = chains(a, b)
+            alone = [[i] for i in apart([c[0] for c in found if len(c) == 1 and goes_on[c[0]]], a, b, least_words)]
+            long_enough = [c for c in found if len(c) > 1] + [[i] for i in first_of_repeated(a, b)]
+            for single, of_kind in ((False, long_enough), (True, alone)):
+                rows += ((source, single, [a[i] for i in c], [b[i] for i in c]) for c in of_kind)
         if whole := stretches(places, least_words):
-            rows.append((None, *map(list, zip(*whole))))
-        sources, a, b = zip(*rows) if rows else ((), (), ())
+            rows.append((None, None, *map(list, zip(*whole))))
+        sources, single, a, b = zip(*rows) if rows else ((), (), (), ())
         columns = {
             "key": table["key"].combine_chunks()[:1].take(pa.array([0] * len(rows), pa.int64())),
             "source": pa.array(sources, table["source"].type),
+            "single": pa.array(single, pa.bool_()),
             "a": pa.array(a, pa.list_(pa.int32())),
             "b": pa.array(b, pa.list_(pa.int32())),
         }
         return pa.table(columns)
 
-    return matches.groupBy("key").applyInArrow(chain, f"key {key_type}, source {key_type}, a array<int>, b array<int>")
+    schema = f"key {key_type}, source {key_type}, single boolean, a array<int>, b array<int>"
+    return matches.groupBy("key").applyInArrow(chain, schema)
 
 
 def _aligned(chained: DataFrame, docs: DataFrame, least_words: int, least_equal: float) -> DataFrame:
@@ -313,12 +349,9 @@ def open_runs(begins: list[int], ends: list[int], passages: list, least_words: i
     return [(begin, end, bool(state[begin] == 2)) for begin, end in zip(edges, edges[1:]) if state[begin]]
 
 
-def _equal_runs(whole: DataFrame, passages: DataFrame, docs: DataFrame, least_words: int) -> DataFrame:
-    """Matches of the ``open_runs`` of each document with the first that has them, given like chains.
-
-    Runs that follow each other in both documents give one match.
-    """
-    key_type = docs.schema["key"].dataType.simpleString()
+def _open_ranges(whole: DataFrame, passages: DataFrame, least_words: int) -> DataFrame:
+    """The ``open_runs`` of each document that has any, as ``(key, ranges)``."""
+    key_type = passages.schema["key"].dataType.simpleString()
     known = passages.groupBy("key").agg(
         F.collect_set(
             F.struct("start", F.expr("start + n_words AS end"), F.expr("equal_words = n_words AS exact"))
@@ -332,6 +365,17 @@ def _equal_runs(whole: DataFrame, passages: DataFrame, docs: DataFrame, least_wo
             ranges = pa.array([[list(map(int, r)) for r in of_text] for of_text in found], pa.list_(pa.list_(pa.int32())))
             yield pa.RecordBatch.from_arrays([batch["key"], ranges], ["key", "ranges"]).filter(pa.array(map(bool, found), pa.bool_()))
 
+    return whole.join(known, "key", "left").mapInArrow(find_open, f"key {key_type}, ranges array<array<int>>")
+
+
+def _equal_runs(ranges: DataFrame, docs: DataFrame, least_words: int) -> DataFrame:
+    """Matches of the open runs of each document with the first that has them, given like chains.
+
+    Runs that follow each other in both documents give one match, and so do those that overlap their
+    own repetition, as in a text of one word.
+    """
+    key_type = docs.schema["key"].dataType.simpleString()
+
     def hash_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
         for batch in batches:
@@ -344,9 +388,6 @@ def _equal_runs(whole: DataFrame, passages: DataFrame, docs: DataFrame, least_wo
                     columns = [keys, pa.array(part.view(np.int64)), places, pa.array([bool(sought)] * len(part), pa.bool_())]
                     yield pa.RecordBatch.from_arrays(columns, ["key", "run", "at", "sought"])
 
-    ranges = stage(
-        whole.join(known, "key", "left").mapInArrow(find_open, f"key {key_type}, ranges array<array<int>>"), "open-runs"
-    )
     found = stage(
         ranges.join(docs, "key").mapInArrow(hash_runs, f"key {key_type}, run bigint, at int, sought boolean"), "run-hashes"
     )
@@ -356,11 +397,15 @@ def _equal_runs(whole: DataFrame, passages: DataFrame, docs: DataFrame, least_wo
         .where("first.key < last")
         .select("run", F.col("first.key").alias("source"), F.col("first.at").alias("source_at"))
     )
+    repeats = Window.partitionBy("key", "source", "source_at").orderBy("at")
     in_a_row = Window.partitionBy("key", "source", F.expr("at - source_at")).orderBy("at")
     return (
         found.where("sought")
         .join(stage(first, "first-runs"), "run")
         .where("source < key")
+        .repartition("key", "source")  # serves both windows
+        .withColumn("previous", F.lag("at").over(repeats))
+        .where(f"previous IS NULL OR at - previous >= {least_words}")
         .withColumn("previous", F.lag("at").over(in_a_row))
         .where("previous IS NULL OR at - previous > 1")
         .select("key", "source", F.array("at").alias("a"), F.array("source_at").alias("b"))
