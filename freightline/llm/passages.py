@@ -236,14 +236,14 @@ def _chained(docs: DataFrame, least_words: int) -> DataFrame:
 
     def find_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
-        for batch in batches:
-            found = [seeds(hasher.words(text.as_py())) for text in batch["text"]]
-            found = [(hashes, places, *marks(hashes, places)) for hashes, places in found]
-            for at in range(0, len(found), 1000):
-                part = found[at : at + 1000]
-                hashes, places, before, after = (np.concatenate(values) for values in zip(*part))
-                keys = batch["key"].slice(at, 1000).take(pa.array(np.repeat(np.arange(len(part)), [len(h) for h, *_ in part])))
-                columns = [keys, pa.array(hashes.view(np.int64)), pa.array(places.astype(np.int32)), pa.array(before), pa.array(after)]
+        for whole in batches:
+            # Few texts at a time, which bounds the seeds in memory.
+            for batch in (whole.slice(at, 500) for at in range(0, len(whole), 500)):
+                found = [seeds(hasher.words(text.as_py())) for text in batch["text"]]
+                columns = zip(*((hashes, places, *marks(hashes, places)) for hashes, places in found))
+                hashes, places, before, after = map(np.concatenate, columns)
+                keys = batch["key"].take(pa.array(np.repeat(np.arange(len(found)), [len(h) for h, _ in found])))
+                columns = [keys, *map(pa.array, (hashes.view(np.int64), places.astype(np.int32), before, after))]
                 yield pa.RecordBatch.from_arrays(columns, ["key", "seed", "at", "before", "after"])
 
     schema = f"key {key_type}, seed bigint, at int, before tinyint, after tinyint"
