@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections import Counter
 
 import numpy as np
@@ -84,3 +85,31 @@ def test_the_scan_over_blocks_carries_no_documents(spark, scratch):
         scanned += [child.output().mkString(" ") for child in children if node.nodeName() == "Window"]
         nodes += children
     assert scanned and not any("begins#" in columns or "ends#" in columns for columns in scanned)
+
+
+def test_token_files_are_read_in_parts(spark, scratch):
+    # Made-up ids. The first file begins with the bytes of a byte order mark; each file is longer than
+    # what Spark may read into one row here.
+    draw = np.random.default_rng(5)
+    files = [np.array([0xBBEF, 0x0ABF, *draw.integers(0, 40, 900)]), draw.integers(0, 3000, 700), draw.integers(0, 2, 800)]
+    settings = {"spark.sql.sources.binaryFile.maxLength": "1000", "spark.sql.files.maxPartitionBytes": "301"}
+    old = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        for id_bytes in (2, 4):
+            folder = f"{scratch}/{id_bytes}"
+            os.mkdir(folder)
+            for number, ids in enumerate(files):
+                ids.astype(f"<u{id_bytes}").tofile(f"{folder}/part-{number}.bin")
+            stream = np.concatenate(files)
+            for separator in (0, 1, 10, 17):
+                ends = np.flatnonzero(stream == separator).tolist()
+                begins = [0, *(end + 1 for end in ends)]
+                expected = [(b, e - b, True) for b, e in zip(begins, ends)]
+                expected += [(b, len(stream) - b, False) for b in begins[-1:] if b < len(stream)]
+                found = token_files.document_tokens(spark, folder, separator, id_bytes, block_ids=50)
+                assert sorted((r.start, r.n_tokens, r.ended) for r in found.collect()) == expected
+    finally:
+        for name, value in old.items():
+            spark.conf.set(name, value)
