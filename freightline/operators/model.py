@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark import StorageLevel
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +25,11 @@ MAX_DEPTH = 10
 LEAST_BINS = 64
 FEATURE_SUBSET = "sqrt"
 
+# Rows that are alike are drawn for a tree in at most this many shares.
+MOST_SHARES = 256
+# Spark keeps about 1 KB a row for a forest of 100 trees.
+ROWS_PER_TASK = 20_000
+
 
 def assemble(df: DataFrame, features: Sequence[str] = FEATURES, output: str = "features") -> DataFrame:
     """Add the feature vector. Codes go in as plain numbers: column metadata is dropped so the
@@ -46,24 +51,43 @@ def train_forest(
 ) -> RandomForestClassificationModel:
     """Fit a forest on assembled rows; fails clearly when only one label class occurs.
 
-    The training rows are kept in memory for the fit's passes over them (class check, split
-    candidates, bagging), so the joins that produce them run once. Each row's node id is
-    cached between tree levels instead of sending the growing forest to every task on every
-    level; that cache is checkpointed to the shared folder every ten levels.
+    The features are codes and days, so a large table holds many rows that are alike in features,
+    label and weight. No split can part them. They are counted first, and the count is dealt out
+    as weight over at most ``MOST_SHARES`` rows, which each tree draws one by one. So every row counts
+    in full, while the rows kept in memory for each tree follow the distinct ones. They lie in an order
+    of their own: equal rows give equal trees however they are stored.
+
+    Each row's node id is cached between tree levels instead of sending the growing forest to every
+    task on every level; that cache is checkpointed to the shared folder every ten levels.
     """
     shared_dir(df.sparkSession)
-    columns = [F.col(features), F.col(label).cast("double").alias(label)]
-    if weight:
-        columns.append(F.col(weight))
-    rows = df.select(*columns).persist(StorageLevel.MEMORY_AND_DISK)
+    alike = [features, label, "_weight"]
+    rows = df.select(
+        vector_to_array(features).alias(features),
+        F.col(label).cast("double").alias(label),
+        (F.col(weight) if weight else F.lit(1.0)).cast("double").alias("_weight"),
+    )
+    counts = rows.groupBy(*alike).agg(F.count(F.lit(1)).alias("_rows")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        classes = [r[0] for r in rows.select(label).distinct().limit(3).collect()]
+        classes = [r[0] for r in counts.select(label).distinct().limit(3).collect()]
         if len([c for c in classes if c is not None]) < 2:
             raise ValueError(f"cannot fit a late-delivery model: the label has a single class {classes}")
-        greatest = rows.agg(F.max(F.array_max(vector_to_array(features)))).first()[0]
+        shares = F.least("_rows", F.lit(MOST_SHARES))
+        greatest, total = counts.agg(F.max(F.array_max(features)), F.sum(shares)).first()
+        dealt = (
+            counts.repartition(total // ROWS_PER_TASK + 1, *alike)
+            .sortWithinPartitions(*alike)
+            .select(
+                array_to_vector(features).alias(features),
+                label,
+                (F.col("_weight") * F.col("_rows") / shares).alias("_weight"),
+                F.explode(F.sequence(F.lit(1), shares)).alias("_share"),
+            )
+        )
         forest = RandomForestClassifier(
             featuresCol=features,
             labelCol=label,
+            weightCol="_weight",
             numTrees=num_trees,
             maxDepth=MAX_DEPTH,
             maxBins=max(LEAST_BINS, int(greatest) + 2),
@@ -72,11 +96,9 @@ def train_forest(
             cacheNodeIds=True,
             checkpointInterval=10,
         )
-        if weight:
-            forest = forest.setWeightCol(weight)
-        return forest.fit(rows)
+        return forest.fit(dealt)
     finally:
-        rows.unpersist()
+        counts.unpersist()
 
 
 def score(model: RandomForestClassificationModel, df: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from freightline import jobs
-from freightline.operators import features
+from freightline.operators import features, model
 from freightline.operators.views import FACT_COLUMNS
 from freightline.plans import scoring
 from freightline.sources import export
@@ -136,3 +136,18 @@ def test_scored_export_folders_read_back(spark, data_dir, scratch):
         stored = spark.read.parquet(os.path.join(data_dir, f"{table}.parquet"))
         back = export.read_back(spark, f"{out}/{name}")
         assert back.columns == stored.columns and back.count() == stored.count()
+
+
+def test_a_forest_keeps_few_of_many_equal_rows_and_counts_them_all(spark, monkeypatch):
+    # Of 10,000 rows with each code, 9,000 and 2,000 are late.
+    kinds = [(1.0, 1, 9000), (1.0, 0, 1000), (2.0, 1, 2000), (2.0, 0, 8000)]
+    kinds = spark.createDataFrame(kinds, "code double, label int, n int")
+    rows = model.assemble(kinds.select("code", "label", F.explode(F.sequence(F.lit(1), "n"))), ["code"])
+    fitted, fit = [], model.RandomForestClassifier.fit
+    monkeypatch.setattr(model.RandomForestClassifier, "fit", lambda self, df: fitted.append(df) or fit(self, df))
+    forest = model.train_forest(rows, num_trees=20)
+    n, weight = fitted[0].agg(F.count("*"), F.sum("_weight")).first()
+    assert n <= 4 * 256 and weight == pytest.approx(20000)
+    codes = model.assemble(kinds.select("code", F.col("code").alias("known")).distinct(), ["code"])
+    scores = {r.known: r.p_late for r in model.score(forest, codes).collect()}
+    assert scores[1.0] == pytest.approx(0.9, abs=0.02) and scores[2.0] == pytest.approx(0.2, abs=0.02)
