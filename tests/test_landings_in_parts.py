@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from freightline import jobs
 from freightline.operators import integrity, landings, metrics
@@ -107,3 +109,37 @@ def test_reviews_and_what_ifs(spark):
     places = spark.createDataFrame([(1, "Europe", "North", "Westland", "Oakport")], DIM_LOCATION)
     products = spark.createDataFrame([(100, "Kettle", "Kitchen", "Home", 20.0)], DIM_PRODUCTS)
     assert [tuple(r) for r in metrics.late_rate_by_category(facts, places, products).collect()] == [("Kitchen", "Home", 2, 1, 0.5)]
+
+
+def test_micro_batches_follow_the_data_and_not_the_number_of_files(spark, scratch):
+    for number in range(6):
+        lines = lines_frame(spark, [line(order_item_id=number, source_file=f"{number}.csv", line_no=1)])
+        lines.coalesce(1).write.parquet(f"{scratch}/zone/{number}")
+    sink = lv.LatestVersionSink(f"{scratch}/state")
+    lv.run_to_end(spark, f"{scratch}/zone", sink, f"{scratch}/checkpoint", bytes_per_batch=64 << 20)
+    assert [name for name in os.listdir(f"{scratch}/state/items") if name.startswith("batch=")] == ["batch=0"]
+    assert sorted(r.order_item_id for r in sink.items(spark).collect()) == list(range(6))
+
+
+def test_snapshots_are_taken_at_doubling_distances(spark, scratch):
+    sink = lv.LatestVersionSink(f"{scratch}/state", compact_every=1)
+    for number in range(5):
+        sink(lines_frame(spark, [line(order_item_id=number, source_file=f"{number}.csv", line_no=1)]), number)
+    assert sorted(r.upto for r in spark.read.parquet(f"{scratch}/state/compactions").collect()) == [0, 1, 3]
+    assert sorted(r.order_item_id for r in sink.items(spark).collect()) == list(range(5))
+
+
+def test_csv_files_without_line_breaks_in_fields_are_split(spark, scratch):
+    rows = [line(order_item_id=n, line_no=n, customer_city='He said "hi", twice') for n in range(400)]
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+        for name, city, parted in (("plain", "Caguas", True), ("broken", "Ca\nguas", False)):
+            rows[7]["customer_city"] = city
+            lines = lines_frame(spark, rows).withColumn("loaded_at", F.date_format("loaded_at", csv_source.INSTANT_FORMAT))
+            lines.coalesce(1).write.csv(f"{scratch}/{name}", header=True, escape='"', encoding="ISO-8859-1")
+            found = csv_source.read_order_lines_csv(spark, f"{scratch}/{name}")
+            assert (found.rdd.getNumPartitions() > 1) == parted
+            assert {r.order_item_id: r.customer_city for r in found.collect()} == {r["order_item_id"]: r["customer_city"] for r in rows}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
