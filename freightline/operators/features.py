@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from freightline.operators.numbering import number_in_order
+from freightline.session import stage
 
 UNKNOWN = "Unknown"
 
@@ -50,13 +51,15 @@ def code_table(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     binary (code point) order.
 
     The values of all columns are found in one pass, with a partial aggregation, and numbered
-    together in a range-partitioned numbering, so no task sees more than its share of them.
+    together in a range-partitioned numbering, so no task sees more than its share of them. The table
+    is written, because the planner then knows how small it is: joins to it need not shuffle the rows
+    by a column with a handful of values.
     """
     pairs = F.array(*(F.struct(F.lit(c).alias("feature"), F.col(c).alias("value")) for c in columns))
     values = df.select(*columns).distinct().select(F.inline(pairs)).where("value IS NOT NULL").distinct()
     numbered = number_in_order(values, ["feature", "value"], "place")
     first = F.min("place").over(Window.partitionBy("feature"))
-    return numbered.select("feature", "value", (F.col("place") - first).cast("int").alias("code"))
+    return stage(numbered.select("feature", "value", (F.col("place") - first).cast("int").alias("code")), "codes")
 
 
 def with_codes(df: DataFrame, codes: DataFrame, columns: dict[str, str], absent: dict[str, int] | int = -1) -> DataFrame:

@@ -47,7 +47,7 @@ class LateScorer:
         """
         # Without any known days the feature says nothing, whatever stands for them.
         mean_days = features.global_mean(view, "days_scheduled") or 0.0
-        codes = stage(features.code_table(features.fill_unknown(view), list(features.CODED)), "scorer-codes")
+        codes = features.code_table(features.fill_unknown(view), list(features.CODED))
         rows = features.fill_label(_coded(view, codes, mean_days))
         if balanced:
             rows = features.with_class_weights(rows)

@@ -151,3 +151,11 @@ def test_a_forest_keeps_few_of_many_equal_rows_and_counts_them_all(spark, monkey
     codes = model.assemble(kinds.select("code", F.col("code").alias("known")).distinct(), ["code"])
     scores = {r.known: r.p_late for r in model.score(forest, codes).collect()}
     assert scores[1.0] == pytest.approx(0.9, abs=0.02) and scores[2.0] == pytest.approx(0.2, abs=0.02)
+
+
+def test_codes_reach_a_large_table_without_shuffling_it_by_category(spark):
+    rows = spark.range(2_000_000).select(F.when(F.col("id") % 9 == 0, "Air").otherwise("Sea").alias("shipping_mode"))
+    coded = features.encode_categories(rows, {"shipping_mode": "code"})
+    plan = coded._sc._jvm.PythonSQLUtils.explainString(coded._jdf.queryExecution(), "formatted")
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert sorted(map(tuple, coded.distinct().collect())) == [("Air", 0), ("Sea", 1)]
