@@ -4,6 +4,7 @@ reaching the Parquet scan."""
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 
@@ -42,3 +43,8 @@ def test_late_arrivals_reads_only_the_columns_it_needs(spark, small_dir):
     plan = plan_text(jobs.late_arrivals(spark, small_dir))
     read_schema = next(line for line in plan.splitlines() if line.startswith("ReadSchema"))
     assert "product_name" not in read_schema and "sales" not in read_schema
+
+
+def test_latest_lines_sort_whole_lines_once(spark, small_dir):
+    plan = plan_text(jobs.latest_order_lines(spark, small_dir))
+    assert len(set(re.findall(r"\bSort \((\d+)\)", plan))) == 1
