@@ -53,6 +53,16 @@ def test_locations_numbered_by_first_appearance_and_matched_null_safely(spark):
     assert ids == {1: 1, 2: 2, 3: 1, 4: 3}
 
 
+def test_location_ids_reach_many_lines_without_shuffling_them(spark):
+    place = [F.concat(F.lit(name), (F.col("id") % 2).cast("string")).alias(name) for name in star.GEOGRAPHY]
+    order = [F.lit("a.csv").alias("source_file"), F.lit(LANDED).alias("loaded_at"), F.col("id").alias("line_no")]
+    lines = spark.range(1_000_000).select(*order, *place)
+    located = star.attach_location_ids(lines, star.location_dimension(lines))
+    plan = located._sc._jvm.PythonSQLUtils.explainString(located._jdf.queryExecution(), "formatted")
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert {r.location_id for r in located.select("location_id").distinct().collect()} == {1, 2}
+
+
 def test_new_locations_continue_after_stored_maximum(spark):
     rows = [line(line_no=1), line(line_no=2, order_city="Elmtown"), line(line_no=3, order_region=None)]
     stored = spark.createDataFrame(
