@@ -23,9 +23,20 @@ def fill_unknown(df: DataFrame, columns: Sequence[str] = ("shipping_mode", "mark
     return df.fillna(UNKNOWN, subset=list(columns))
 
 
-def global_mean(df: DataFrame, column: str) -> float | None:
-    """Mean of the non-null values of ``column``: one aggregate, one number to the driver."""
-    return df.agg(F.avg(column).alias("m")).first()["m"]
+def row_count(count: str | None = None) -> Column:
+    """Aggregate for the number of rows. ``count`` names a column with how many rows each one stands for."""
+    return F.sum(count) if count else F.count(F.lit(1))
+
+
+def global_mean(df: DataFrame, column: str, count: str | None = None) -> float | None:
+    """Mean of the non-null values of ``column``: one aggregate, one number to the driver.
+
+    ``count`` is as in ``row_count``.
+    """
+    mean = F.avg(column)
+    if count:
+        mean = F.sum(F.col(column) * F.col(count)) / F.sum(F.when(F.col(column).isNotNull(), F.col(count)))
+    return df.agg(mean.alias("m")).first()["m"]
 
 
 def fill_mean(df: DataFrame, column: str = "days_scheduled", mean: float | None = None) -> DataFrame:
@@ -100,12 +111,13 @@ def split_flag(key: str = "order_item_id", seed: int = 42, test_fraction: float
     return F.when(bucket.cast("long") < F.lit(threshold), F.lit("test")).otherwise(F.lit("train"))
 
 
-def class_weights(df: DataFrame, label: str = "label") -> DataFrame:
+def class_weights(df: DataFrame, label: str = "label", count: str | None = None) -> DataFrame:
     """One row per label value: its row count and the balanced weight n / (k * rows).
 
-    The grouped table has one row per class, so the window that totals it is tiny.
+    The grouped table has one row per class, so the window that totals it is tiny. ``count`` is as in
+    ``row_count``.
     """
-    counts = df.groupBy(label).agg(F.count(F.lit(1)).alias("rows"))
+    counts = df.groupBy(label).agg(row_count(count).alias("rows"))
     everything = Window.partitionBy(F.lit(0))
     return counts.select(
         F.col(label).cast("int").alias("label"),
@@ -114,7 +126,9 @@ def class_weights(df: DataFrame, label: str = "label") -> DataFrame:
     )
 
 
-def with_class_weights(df: DataFrame, label: str = "label", weight: str = "weight") -> DataFrame:
+def with_class_weights(
+    df: DataFrame, label: str = "label", weight: str = "weight", count: str | None = None
+) -> DataFrame:
     """Attach each row's class weight; the weight table holds one row per class."""
-    weights = class_weights(df, label).select(F.col("label").alias("_label"), F.col("weight").alias(weight))
+    weights = class_weights(df, label, count).select(F.col("label").alias("_label"), F.col("weight").alias(weight))
     return df.join(F.broadcast(weights), F.col(label) == F.col("_label"), "left").drop("_label")

@@ -15,7 +15,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from freightline.operators.features import FEATURES
+from freightline.operators.features import FEATURES, row_count
 from freightline.session import shared_dir
 
 # Tree settings. Unlimited depth is not available in Spark (the limit is 30), so trees are
@@ -48,6 +48,7 @@ def train_forest(
     weight: str | None = None,
     seed: int = 42,
     features: str = "features",
+    count: str | None = None,
 ) -> RandomForestClassificationModel:
     """Fit a forest on assembled rows; fails clearly when only one label class occurs.
 
@@ -55,7 +56,8 @@ def train_forest(
     label and weight. No split can part them. They are counted first, and the count is dealt out
     as weight over at most ``MOST_SHARES`` rows, which each tree draws one by one. So every row counts
     in full, while the rows kept in memory for each tree follow the distinct ones. They lie in an order
-    of their own: equal rows give equal trees however they are stored.
+    of their own: equal rows give equal trees however they are stored. Rows that are counted already name
+    the column with their numbers as ``count``.
 
     Each row's node id is cached between tree levels instead of sending the growing forest to every
     task on every level; that cache is checkpointed to the shared folder every ten levels.
@@ -66,8 +68,9 @@ def train_forest(
         vector_to_array(features).alias(features),
         F.col(label).cast("double").alias(label),
         (F.col(weight) if weight else F.lit(1.0)).cast("double").alias("_weight"),
+        *([count] if count else []),
     )
-    counts = rows.groupBy(*alike).agg(F.count(F.lit(1)).alias("_rows")).persist(StorageLevel.MEMORY_AND_DISK)
+    counts = rows.groupBy(*alike).agg(row_count(count).alias("_rows")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         classes = [r[0] for r in counts.select(label).distinct().limit(3).collect()]
         if len([c for c in classes if c is not None]) < 2:

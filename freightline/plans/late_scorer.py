@@ -45,13 +45,21 @@ class LateScorer:
 
         ``balanced`` gives both labels the same total weight. A single label is an error.
         """
+        return cls.fit_counted(stage(alike_rows(view), "alike-rows"), num_trees, balanced, seed)
+
+    @classmethod
+    def fit_counted(
+        cls, alike: DataFrame, num_trees: int = NUM_TREES, balanced: bool = True, seed: int = SEED
+    ) -> LateScorer:
+        """The scorer that ``fit`` gives for a view, from the view's ``alike_rows``."""
         # Without any known days the feature says nothing, whatever stands for them.
-        mean_days = features.global_mean(view, "days_scheduled") or 0.0
-        codes = features.code_table(features.fill_unknown(view), list(features.CODED))
-        rows = features.fill_label(_coded(view, codes, mean_days))
+        mean_days = features.global_mean(alike, "days_scheduled", "items") or 0.0
+        codes = features.code_table(features.fill_unknown(alike), list(features.CODED))
+        rows = _coded(alike, codes, mean_days)
         if balanced:
-            rows = features.with_class_weights(rows)
-        forest = model.train_forest(model.assemble(rows), num_trees, weight="weight" if balanced else None, seed=seed)
+            rows = features.with_class_weights(rows, count="items")
+        weight = "weight" if balanced else None
+        forest = model.train_forest(model.assemble(rows), num_trees, weight=weight, seed=seed, count="items")
         return cls(forest, codes, mean_days)
 
     def score(self, rows: DataFrame) -> DataFrame:
@@ -74,6 +82,15 @@ class LateScorer:
         return cls(RandomForestClassificationModel.load(f"{path}/forest"), codes, mean_days)
 
 
+def alike_rows(view: DataFrame, *also: str) -> DataFrame:
+    """The distinct ``INPUTS`` and labels of a scoring view, and the columns ``also``, with the number of
+    ``items`` that share them.
+
+    A fit and its evaluation read these few rows several times, and the view's many only once.
+    """
+    return features.fill_label(view).groupBy(*also, *INPUTS, "label").agg(F.count(F.lit(1)).alias("items"))
+
+
 def _coded(rows: DataFrame, codes: DataFrame, mean_days: float) -> DataFrame:
     filled = features.fill_mean(features.fill_unknown(rows), mean=mean_days)
     unknown = dict(codes.where(F.col("value") == features.UNKNOWN).select("feature", "code").collect())
@@ -123,24 +140,24 @@ def quarterly_backtest(view: DataFrame) -> DataFrame:
     One row per quarter with items but the first: ``quarter``, ``fitted_items``, ``items``,
     ``late_items``, and the shares of late and of on-time items that were predicted as such. A share of
     no items is null, and both are null if the earlier items have a single label. There is one fit
-    per quarter, so the time grows with the number of quarters, of which a year has four.
+    per quarter, so the time grows with the number of quarters, of which a year has four. The items are
+    read once: fits and predictions run on counted ones.
     """
-    dated = view.where("order_date IS NOT NULL").select(
-        F.trunc("order_date", "quarter").alias("quarter"), "order_item_id", *INPUTS, "late_delivery_risk"
-    )
-    dated = stage(features.fill_label(dated), "backtest-rows")
-    late = F.count_if(F.col("label") == 1)
-    counts = dated.groupBy("quarter").agg(F.count(F.lit(1)).alias("items"), late.alias("late_items"))
+    dated = view.where("order_date IS NOT NULL").withColumn("quarter", F.trunc("order_date", "quarter"))
+    dated = stage(alike_rows(dated, "quarter"), "backtest-rows")
+    late = F.sum(F.when(F.col("label") == 1, F.col("items")).otherwise(0))
+    counts = dated.groupBy("quarter").agg(F.sum("items").alias("items"), late.alias("late_items"))
     quarters = sorted(counts.collect())
     rows, fitted, fitted_late = [], 0, 0
     for quarter, items, late_items in quarters:
         recalls = None, None
         if 0 < fitted_late < fitted:
-            scorer = LateScorer.fit(dated.where(F.col("quarter") < quarter))
-            hit = F.col("Predicted_Late_Delivery") == F.col("label")
+            scorer = LateScorer.fit_counted(dated.where(F.col("quarter") < quarter))
+            by_label = [F.col("label") == label for label in (1, 0)]
+            hits = F.when(F.col("Predicted_Late_Delivery") == F.col("label"), F.col("items")).otherwise(0)
             recalls = (
                 scorer.score(dated.where(F.col("quarter") == quarter))
-                .agg(*(F.avg(F.when(F.col("label") == label, hit.cast("double"))) for label in (1, 0)))
+                .agg(*(F.sum(F.when(own, hits)) / F.sum(F.when(own, F.col("items"))) for own in by_label))
                 .first()
             )
         if fitted:

@@ -74,6 +74,18 @@ def test_it_is_fitted_again_only_when_the_facts_change(spark, facts, monkeypatch
         assert len(fits) == n_fits
 
 
+def test_counted_items_give_the_scorer_of_the_items_themselves(spark, facts):
+    rows = [("First Class", 1, "Europe", "Kitchen"), ("Standard Class", None, None, None)]
+    view = view_of(spark, [*facts, fact(order_item_id=91, days_scheduled=None), fact(order_item_id=92, late_delivery_risk=None)])
+    counted = late_scorer.alike_rows(view)
+    halves = counted.withColumn("items", F.col("items") * 2).unionByName(counted)
+    assert counted.count() < 10 < view.count() == counted.agg(F.sum("items")).first()[0]
+    scorer = LateScorer.fit_counted(halves, num_trees=5)
+    thrice = LateScorer.fit(view.unionByName(view).unionByName(view), num_trees=5)
+    assert scorer.mean_days == thrice.mean_days
+    assert confidences(scorer, rows) == confidences(thrice, rows)
+
+
 def test_one_label_is_an_error(spark):
     with pytest.raises(ValueError, match="single class"):
         LateScorer.fit(view_of(spark, [fact(), fact(order_item_id=2)]))
