@@ -32,6 +32,19 @@ def test_a_landing_over_several_batches_keeps_all_its_items(spark, scratch):
     assert items == {item: "COMPLETE" for item in range(9)}
 
 
+def test_a_sink_for_an_aggregate_keeps_what_that_needs(spark, scratch):
+    batches = [[line(), line(line_no=2, order_item_id=2)], [line(source_file="b", order_item_id=2, order_status="CLOSED", loaded_at=LATER)]]
+    kpis = lv.market_kpi_sums()
+    found = []
+    for name, columns in (("whole", lv.ITEM_COLUMNS), ("needed", kpis.columns)):
+        sink = lv.LatestVersionSink(f"{scratch}/{name}", compact_every=2, columns=columns)
+        for batch_id, rows in enumerate(batches):
+            sink(lines_frame(spark, rows), batch_id)
+        found.append(sink.totals(spark, kpis).collect())
+    assert found[0] == found[1] and found[0][0]["items"] == 1
+    assert set(sink.items(spark).columns) == {"order_item_id", "loaded_at", "source_file", "line_no", *kpis.columns}
+
+
 def test_a_landing_that_grew_after_its_load_is_named(spark, scratch):
     rows = [line(line_no=1, customer_id=None), line(line_no=2, order_item_id=2)]
     empty, first, second = (Warehouse(spark, f"{scratch}/{name}") for name in ("empty", "first", "second"))
