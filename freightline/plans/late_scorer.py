@@ -174,14 +174,15 @@ def mode_risk(view: DataFrame, modes: DataFrame, num_trees: int = 100) -> DataFr
     most common for that mode; its market and category stay. Items that are alike in all of this
     get one score, so scoring costs what the distinct combinations cost and not what the items do.
     """
-    scorer = LateScorer.fit(view, num_trees, balanced=False)
+    counted = stage(alike_rows(view), "alike-rows")
+    scorer = LateScorer.fit_counted(counted, num_trees, balanced=False)
     scenarios = modes.select(F.col("Scenario_Mode").alias("scenario_mode")).join(
-        usual_days(view).withColumnRenamed("shipping_mode", "scenario_mode"), "scenario_mode", "left"
+        usual_days(counted, "items").withColumnRenamed("shipping_mode", "scenario_mode"), "scenario_mode", "left"
     )
     alike = (
-        features.fill_label(features.fill_unknown(view))
+        features.fill_unknown(counted)
         .groupBy("market", "shipping_mode", "category_name")
-        .agg(F.count(F.lit(1)).alias("items"), F.sum("label").alias("late"))
+        .agg(F.sum("items").alias("items"), F.sum(F.col("label") * F.col("items")).alias("late"))
     )
     # Four scenarios for each combination of market, mode and category.
     listed = scenarios.agg(F.collect_list(F.struct("scenario_mode", "days_scheduled")).alias("scenarios"))
@@ -197,8 +198,11 @@ def mode_risk(view: DataFrame, modes: DataFrame, num_trees: int = 100) -> DataFr
     )
 
 
-def usual_days(view: DataFrame) -> DataFrame:
-    """The most common scheduled days of each shipping mode, the smaller of two equally common."""
+def usual_days(view: DataFrame, count: str | None = None) -> DataFrame:
+    """The most common scheduled days of each shipping mode, the smaller of two equally common.
+
+    ``count`` names a column with how many rows each one stands for.
+    """
     counts = view.where("shipping_mode IS NOT NULL AND days_scheduled IS NOT NULL").groupBy("shipping_mode", "days_scheduled")
     most = F.max_by("days_scheduled", F.struct("count", -F.col("days_scheduled")))
-    return counts.count().groupBy("shipping_mode").agg(most.alias("days_scheduled"))
+    return counts.agg(features.row_count(count).alias("count")).groupBy("shipping_mode").agg(most.alias("days_scheduled"))
