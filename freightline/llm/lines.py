@@ -99,9 +99,9 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     docs = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).where("key IS NOT NULL AND text IS NOT NULL")
     counts = stage(word_counts(docs), "line-word-counts")
     lines = docs.select("key", F.posexplode(F.split("text", "\n")).alias("at", "line"))
-    tokens = _with_tokens(lines.where(F.col("line").rlike(r"[^\x20\x09-\x0D]")), counts)
+    lines = lines.where(F.col("line").rlike(r"[^\x20\x09-\x0D]"))
     set_id = F.struct(F.xxhash64("tokens"), F.hash("tokens")).alias("set_id")
-    every = stage(_summaries(tokens.select("*", set_id), "key", "at", "set_id"), "line-summaries")
+    every = _summaries(_with_tokens(lines, counts).select("*", set_id), "key", "at", "set_id")
 
     first = F.min(F.struct("key", "at")).alias("line")
     same = (F.first(column).alias(column) for column in ("n", "bits", "first_tokens"))
@@ -119,6 +119,8 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     # For the comparison itself 32 bits of each word's hash do, in half the space.
     short = F.transform("tokens", lambda token: F.shiftright(F.shiftleft(token, 32), 32).cast("int"))
     whole = _by_token(stage(whole.withColumn("tokens", short), "compared-lines"))
+    # From the first word that two lines share, both hold all that they have in common.
+    whole = whole.withColumn("tokens", F.slice("tokens", F.col("place") + 1, F.col("n")))
     common = F.size(F.array_intersect("a.tokens", "b.tokens"))
     similar = common * (100 + SIMILARITY_PERCENT) >= SIMILARITY_PERCENT * (F.col("a.n") + F.col("b.n"))
     near = whole.alias("a").join(
@@ -132,7 +134,7 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     new = distinct.join(near.select("line").distinct(), "line", "left_anti").select("line.*", F.lit(True).alias("new"))
     repeated = F.array_sort(F.collect_set(F.when(F.col("new").isNull(), F.col("at"))))
     return (
-        every.select("key", "at")
+        lines.select("key", "at")
         .join(new, ["key", "at"], "left")
         .groupBy("key")
         .agg(F.count_distinct("at").alias("n_lines"), repeated.alias("repeated"))

@@ -6,6 +6,7 @@ import random
 
 from freightline.llm import lines, near_copies, passages
 from freightline.llm.components import components
+from freightline.session import stage
 from tests.llm.texts import ODD_TEXTS, documents, prose
 
 
@@ -155,6 +156,20 @@ def test_repeated_lines_by_brute_force(spark):
     assert left[1] is None and left[2] == "" and left[None] == "no key here"
 
 
+def test_lines_said_often_are_stored_once(spark, monkeypatch):
+    stored = {}
+
+    def counting_stage(df, purpose):
+        written = stage(df, purpose)
+        stored[purpose] = written.count()
+        return written
+
+    monkeypatch.setattr(lines, "stage", counting_stage)
+    docs = documents(spark, [(key, "the same line in every text\nand another one") for key in range(20)])
+    assert sum(len(row.repeated) for row in lines.repeated_lines(docs).collect()) == 38
+    assert max(stored.values()) == 2
+
+
 def test_empty_tables(spark):
     none = documents(spark, ODD_TEXTS).where("false")
     assert near_copies.near_copies(none).count() == 0
